@@ -118,9 +118,8 @@ class PopulationScalerModel(Model, HasInputCols, HasOutputCols, DefaultParamsRea
 
 def one_hot_stages(columns: list[str]) -> list:
     """Indexer and encoder stages producing ``<col>_oh`` vectors, categories in code point order."""
-    stages = []
-    for c in columns:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc", handleInvalid="keep"))
+    stages = [StringIndexer(inputCols=list(columns), outputCols=[f"{c}_idx" for c in columns],
+                            stringOrderType="alphabetAsc", handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_oh" for c in columns],
                                 dropLast=True))
     return stages
@@ -164,7 +163,8 @@ class FeatureLayout:
         labels = {}
         for st in model.stages:
             if st.__class__.__name__ == "StringIndexerModel":
-                labels[st.getInputCol()] = list(st.labels)
+                for col, values in zip(st.getInputCols(), st.labelsArray):
+                    labels[col] = list(values)
         names = list(self.numeric) + list(self.raw_numeric)
         for c in self.bucketed:
             names += [f"{c}_{v}" for v in labels[self.bucket_col(c)]]

@@ -81,6 +81,15 @@ class ArtifactStore:
             manifest = self.commit(artifact, location, **facts, **extra)
         return self.spark.read.parquet(manifest["location"]), manifest
 
+    def folder(self, artifact: str, build) -> tuple[str, dict]:
+        """Location of a committed folder, or build it with ``build(location) -> facts`` and commit."""
+        manifest = self.committed(artifact)
+        if manifest is None:
+            location = self.new_location(artifact)
+            extra = build(location) or {}
+            manifest = self.commit(artifact, location, **extra)
+        return manifest["location"], manifest
+
     def pipeline(self, artifact: str, fit) -> tuple[PipelineModel, dict]:
         """Load a committed pipeline model, or fit it with ``fit() -> PipelineModel`` and commit."""
         manifest = self.committed(artifact)

@@ -315,45 +315,50 @@ def kde_curve(df: DataFrame, series: dict[str, str], points: int = 200) -> DataF
 
 # ---------------------------------------------------------------- correlations
 
-def _pearson(a: str, b: str):
-    """Pearson r over rows where both are non-null; NULL if under two rows or a constant side."""
-    x, y = _clean(a), _clean(b)
-    sxy, sxx, syy, n = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_count(y, x)
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+def pair_pearson(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """(col_a, col_b, r) for each listed pair, over rows where both values are present.
 
-
-def _diagonal(a: str):
-    x = _clean(a)
-    return F.when((F.count(x) >= 2) & (F.var_pop(x) > 0), F.lit(1.0))
+    The listed pairs are stacked into long rows (pair, x, y) and reduced by one small
+    grouped aggregate with co-moment buffers, partially aggregated before the shuffle,
+    so only one row per pair and partition moves. r is NULL with fewer than two rows or
+    a constant side; a column paired with itself has r = 1 whenever defined.
+    """
+    cols = list(dict.fromkeys([c for pair in pairs for c in pair]))
+    clean = df.select(*[_clean(c).alias(c) for c in cols])
+    stacked = F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for a, b in pairs
+    ])
+    long = clean.select(F.explode(stacked).alias("p")).select("p.*")
+    g = long.groupBy("col_a", "col_b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_count("y", "x").alias("n"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(
+        defined, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    )
+    return g.select("col_a", "col_b", r.alias("r"))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Long Pearson matrix: one row per ordered pair and the diagonal, in one aggregate."""
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        aggs.append(_diagonal(a).alias(f"r_{i}_{i}"))
-        pairs.append((a, a, f"r_{i}_{i}"))
-        for j in range(i + 1, len(columns)):
-            b = columns[j]
-            aggs.append(_pearson(a, b).alias(f"r_{i}_{j}"))
-            pairs += [(a, b, f"r_{i}_{j}"), (b, a, f"r_{i}_{j}")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(c).alias("r")) for a, b, c in pairs])
-    return wide.select(F.explode(rows).alias("p")).select("p.col_a", "p.col_b", "p.r")
+    """Long Pearson matrix: every ordered pair and the diagonal; r(a, b) = r(b, a) exactly."""
+    upper = [(columns[i], columns[j]) for i in range(len(columns)) for j in range(i, len(columns))]
+    half = pair_pearson(df, upper)
+    mirror = half.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
+    )
+    return half.unionByName(mirror)
 
 
 def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """(pair 'a|b', r) for each listed pair, in one aggregate."""
-    wide = df.agg(*[_pearson(a, b).alias(f"r{i}") for i, (a, b) in enumerate(pairs)])
-    rows = F.array(*[F.struct(F.lit(f"{a}|{b}").alias("pair"), F.col(f"r{i}").alias("r")) for i, (a, b) in enumerate(pairs)])
-    return wide.select(F.explode(rows).alias("p")).select("p.pair", "p.r")
+    """(pair 'a|b', r) for each listed pair."""
+    return pair_pearson(df, pairs).select(F.concat_ws("|", "col_a", "col_b").alias("pair"), "r")
 
 
 def target_correlations(df: DataFrame, candidates: list[str], target: str = "price", top: int = 9) -> DataFrame:
     """Candidates ranked by signed correlation with ``target`` (NULLs last, ties by name)."""
-    wide = df.agg(*[_pearson(c, target).alias(f"r{i}") for i, c in enumerate(candidates)])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"r{i}").alias("r")) for i, c in enumerate(candidates)])
-    long = wide.select(F.explode(rows).alias("p")).select("p.column_name", "p.r")
+    long = pair_pearson(df, [(c, target) for c in candidates]).select(F.col("col_a").alias("column_name"), "r")
     w = Window.orderBy(F.col("r").desc_nulls_last(), F.col("column_name"))
     return long.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
 
@@ -361,7 +366,4 @@ def target_correlations(df: DataFrame, candidates: list[str], target: str = "pri
 def collinear_pairs(df: DataFrame, columns: list[str], threshold: float = 0.8) -> DataFrame:
     """Upper-triangle pairs whose absolute correlation is strictly above ``threshold``."""
     pairs = [(columns[i], columns[j]) for i in range(len(columns)) for j in range(i + 1, len(columns))]
-    wide = df.agg(*[_pearson(a, b).alias(f"r{i}") for i, (a, b) in enumerate(pairs)])
-    rows = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{i}").alias("r")) for i, (a, b) in enumerate(pairs)])
-    long = wide.select(F.explode(rows).alias("p")).select("p.col_a", "p.col_b", "p.r")
-    return long.where(F.abs("r") > threshold)
+    return pair_pearson(df, pairs).where(F.abs("r") > threshold)
