@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from farelens.functions.price import inverse_log_price
 from farelens.ml.metrics import METRIC_COLUMNS, holdout_metrics
 from farelens.ml.split import test_rows, train_rows, with_split
-from farelens.operators.dims import sized_broadcast
 from farelens.operators.features import processed_flights
 from farelens.sources.tables import Catalog
 
@@ -26,8 +25,8 @@ def reference_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_split(processed_flights(Catalog(spark, data_dir).offers())).where(F.col("price_log").isNotNull())
     train, test = train_rows(rows), test_rows(rows)
     overall = train.agg(F.avg("price_log").alias("g"))
-    by_cabin = sized_broadcast(train.where(F.col("cabin").isNotNull()).groupBy("cabin").agg(F.avg("price_log").alias("c")))
-    by_cabin_stops = sized_broadcast(
+    by_cabin = train.where(F.col("cabin").isNotNull()).groupBy("cabin").agg(F.avg("price_log").alias("c"))
+    by_cabin_stops = (
         train.where(F.col("cabin").isNotNull() & F.col("stops").isNotNull())
         .groupBy("cabin", "stops").agg(F.avg("price_log").alias("cs"))
     )

@@ -193,3 +193,75 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("distinct_values").cast("double").alias("value"), F.lit(False).alias("flagged"),
     )
     return target.unionByName(collinear).unionByName(derived_cols).unionByName(route).unionByName(card)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_DERIVED_CTE = f"""{PROCESSED_CTE}, {_FENCES_SQL},
+routes AS (SELECT from_airport, to_airport, count(*) AS route_frequency FROM offers
+           WHERE from_airport IS NOT NULL AND to_airport IS NOT NULL GROUP BY 1, 2),
+derived AS (
+  SELECT p.*,
+    CASE WHEN price_log < lower_fence THEN lower_fence WHEN price_log > upper_fence THEN upper_fence
+         ELSE price_log END AS price_log_capped,
+    CASE WHEN duration_minutes <> 0 THEN price / (duration_minutes / 60.0) END AS price_per_hour,
+    CASE stops WHEN 0 THEN 'Non-stop' WHEN 1 THEN '1 Stop' WHEN 2 THEN '2+ Stops' END AS stop_category,
+    duration_minutes * stops AS duration_x_stops,
+    CASE WHEN departure_hour >= 22 OR departure_hour <= 4 THEN 1 ELSE 0 END AS is_red_eye,
+    CASE WHEN arrival_hour < departure_hour THEN 1 ELSE 0 END AS is_overnight,
+    CASE cabin WHEN 'Economy' THEN 0 WHEN 'Premium Economy' THEN 1 WHEN 'Business' THEN 2 WHEN 'First' THEN 3
+         END AS cabin_encoded,
+    CAST(floor(duration_minutes / 60) AS BIGINT) AS duration_hours,
+    CAST(duration_minutes - 60 * floor(duration_minutes / 60) AS BIGINT) AS duration_rest,
+    r.route_frequency
+  FROM processed p CROSS JOIN fences
+  LEFT JOIN routes r ON r.from_airport = p.from_airport AND r.to_airport = p.to_airport)"""
+
+EXPLORATION_FEATURES_SQL = f"""
+WITH {_DERIVED_CTE}
+SELECT flight_id, price_log_capped, price_per_hour, stop_category, duration_x_stops, is_red_eye, is_overnight,
+       cabin_encoded, duration_hours, duration_rest FROM derived
+"""
+
+
+def _pearson_sql(a: str, b: str) -> str:
+    if a == b:
+        return f"CASE WHEN count({a}) >= 2 AND var_pop({a}) > 0 THEN 1.0 END"
+    n, sxx, syy, sxy = (f"regr_count({b}, {a})", f"regr_sxx({b}, {a})", f"regr_syy({b}, {a})", f"regr_sxy({b}, {a})")
+    return f"CASE WHEN {n} >= 2 AND {sxx} > 0 AND {syy} > 0 THEN {sxy} / sqrt({sxx} * {syy}) END"
+
+
+CORRELATION_MATRIX_SQL = f"WITH {_DERIVED_CTE}\n" + "\nUNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, {_pearson_sql(*sorted((a, b), key=CORRELATION_COLUMNS.index))} AS r FROM derived"
+    for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS
+)
+
+PAIR_CORRELATION_SQL = f"WITH {_DERIVED_CTE}\n" + "\nUNION ALL ".join(
+    f"SELECT '{a}|{b}' AS pair, {_pearson_sql(a, b)} AS r FROM derived"
+    for a, b in [("duration_minutes", "stops"), ("route_frequency", "price")]
+)
+
+TARGET_CORRELATIONS_SQL = f"WITH {_DERIVED_CTE}, t AS (\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_pearson_sql(c, 'price')} AS r FROM derived" for c in TARGET_CANDIDATES
+) + """)
+SELECT column_name, r, CAST(row_number() OVER (ORDER BY r DESC NULLS LAST, column_name COLLATE "C") AS INTEGER) AS rank
+FROM t QUALIFY rank <= 9"""
+
+COLLINEAR_PAIRS_SQL = f"WITH {_DERIVED_CTE}, c AS (\n" + "\nUNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, {_pearson_sql(a, b)} AS r FROM derived"
+    for i, a in enumerate(COLLINEAR_COLUMNS) for b in COLLINEAR_COLUMNS[i + 1:]
+) + ")\nSELECT * FROM c WHERE abs(r) > 0.8"
+
+PRICE_HISTOGRAM_SQL = f"""
+WITH {PROCESSED_CTE},
+v AS (SELECT 'price' AS series, price AS x FROM processed WHERE price IS NOT NULL
+      UNION ALL SELECT 'price_log', price_log FROM processed WHERE price_log IS NOT NULL),
+s AS (SELECT series, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY series),
+b AS (SELECT series, lo, (hi - lo) / 50 AS w, hi, i AS bin FROM s, range(1, 51) t(i)),
+e AS (SELECT series, bin, lo + (bin - 1) * w AS bin_low, lo + bin * w AS bin_high, hi FROM b)
+SELECT e.series, CAST(e.bin AS INTEGER) AS bin, e.bin_low, e.bin_high,
+       CAST(count(v.x) AS BIGINT) AS count
+FROM e LEFT JOIN v ON v.series = e.series AND v.x >= e.bin_low AND (v.x < e.bin_high OR (e.bin = 50 AND v.x <= e.hi))
+GROUP BY 1, 2, 3, 4
+"""

@@ -44,6 +44,7 @@ class FareModels:
         key = hashlib.sha1(f"{fp}|{feature_set}|{rounds}|{STORE_VERSION}".encode()).hexdigest()[:20]
         self.store = ArtifactStore(spark, workspace.area(spark, data_dir, "models"), key)
         self._source = None
+        self._loaded: dict = {}
 
     # ------------------------------------------------------------------ data
     def source(self) -> DataFrame:
@@ -73,12 +74,16 @@ class FareModels:
         strings = {f.name for f in self.source().schema.fields if isinstance(f.dataType, T.StringType)}
         return layout_for(self.columns, strings)
 
+    def _memo(self, key: str, make):
+        if key not in self._loaded:
+            self._loaded[key] = make()
+        return self._loaded[key]
+
     def preprocessing(self) -> PipelineModel:
         """Bucketing, scaling and encoding fitted once on the complete training rows."""
-        model, _ = self.store.pipeline(
+        return self._memo("preprocessing", lambda: self.store.pipeline(
             "preprocessing", lambda: self.layout().pipeline().fit(train_rows(self.complete(self.source())))
-        )
-        return model
+        )[0])
 
     def prepared(self) -> DataFrame:
         """flight_id, split, price_log and the feature vector of every complete row (stored)."""
@@ -94,7 +99,7 @@ class FareModels:
             ).first()
             return {"rows": counts["all"], "rows_left_out": counts["all"] - kept["kept"], "test_rows": kept["test"]}
 
-        df, self.prepared_facts = self.store.table("prepared", build)
+        df, self.prepared_facts = self._memo("prepared", lambda: self.store.table("prepared", build))
         return df
 
     def row_counts(self) -> dict:
@@ -110,8 +115,7 @@ class FareModels:
             regressor = make_regressor(name, self.rounds).fit(train)
             return PipelineModel(stages=list(self.preprocessing().stages) + [regressor])
 
-        model, _ = self.store.pipeline(f"model_{name}", fit)
-        return model
+        return self._memo(f"model_{name}", lambda: self.store.pipeline(f"model_{name}", fit)[0])
 
     def regressor(self, name: str):
         return self.model(name).stages[-1]
@@ -122,16 +126,14 @@ class FareModels:
             scored = self.regressor(name).transform(test_rows(self.prepared()))
             scored.select(F.lit(name).alias("model"), "flight_id", LABEL, PREDICTION).write.parquet(location)
 
-        df, _ = self.store.table(f"predictions_{name}", build)
-        return df
+        return self._memo(f"predictions_{name}", lambda: self.store.table(f"predictions_{name}", build)[0])
 
     def metrics(self, name: str) -> DataFrame:
         """Holdout metrics of one model (stored)."""
         def build(location: str) -> None:
             holdout_metrics(self.test_predictions(name)).write.parquet(location)
 
-        df, _ = self.store.table(f"metrics_{name}", build)
-        return df
+        return self._memo(f"metrics_{name}", lambda: self.store.table(f"metrics_{name}", build)[0])
 
     def leaderboard(self, names=MODEL_ORDER) -> DataFrame:
         out = None

@@ -38,8 +38,14 @@ def source_key(source: str) -> str:
 
 
 def area(spark: SparkSession, source: str, *parts: str) -> str:
-    """Folder for outputs derived from ``source``: ``<root>/farelens/<key>/<parts>``."""
-    return "/".join([shared_root(spark), "farelens", source_key(source), *parts])
+    """Folder for outputs derived from ``source``: ``<root>/farelens/v<version>/<key>/<parts>``.
+
+    The package version is part of the path, so stored models, landed tables and
+    stream checkpoints of one version are never resumed by another.
+    """
+    from farelens import __version__
+
+    return "/".join([shared_root(spark), "farelens", f"v{__version__}", source_key(source), *parts])
 
 
 def fresh(spark: SparkSession, source: str, *parts: str) -> str:

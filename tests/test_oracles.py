@@ -34,6 +34,12 @@ CASES = [
     (exploration.feature_set_projection, exploration.FEATURE_SET_PROJECTION_SQL),
     (exploration.iqr_fences, exploration.IQR_FENCES_SQL),
     (exploration.iqr_outliers, exploration.IQR_OUTLIERS_SQL),
+    (exploration.exploration_features, exploration.EXPLORATION_FEATURES_SQL),
+    (exploration.correlation_matrix, exploration.CORRELATION_MATRIX_SQL),
+    (exploration.pair_correlation, exploration.PAIR_CORRELATION_SQL),
+    (exploration.target_correlations, exploration.TARGET_CORRELATIONS_SQL),
+    (exploration.collinear_pairs, exploration.COLLINEAR_PAIRS_SQL),
+    (exploration.price_histogram, exploration.PRICE_HISTOGRAM_SQL),
     (requests.airport_code_from_label, requests.AIRPORT_CODE_FROM_LABEL_SQL),
     (requests.duration_mismatch, requests.DURATION_MISMATCH_SQL),
     (requests.validate_requests, requests.VALIDATE_REQUESTS_SQL),
