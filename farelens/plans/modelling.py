@@ -216,11 +216,11 @@ def score_checks(spark: SparkSession, data_dir: str, threshold: float = SUSPICIO
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore the holdout with every model; write the per-row report and the leaderboard."""
+    """Rescore the holdout with each trained app model; write the per-row report and its leaderboard."""
     fm = _models(spark, data_dir)
     tests = test_rows(fm.prepared())
     report = None
-    for name in MODEL_ORDER:
+    for name in APP_MODELS:
         scored = fm.regressor(name).transform(tests).select(
             F.lit(name).alias("model"), "flight_id", F.col(LABEL).alias("actual_log"), PREDICTION,
         )
