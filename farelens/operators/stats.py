@@ -62,13 +62,27 @@ def order_statistics(df: DataFrame, wanted: dict[str, list[int]]) -> dict[tuple[
                 small[key] = info
             else:
                 wide[key] = info
-        for key, info in small.items():
-            c, lo, hi = key
-            values = sorted(
-                r[0] for r in data.where(F.col(c).between(lo, hi)).select(c).collect()
+        if small:
+            # One job fetches the values of every narrow interval.
+            keys_small = list(small)
+            tags = [F.when(F.col(c).between(lo, hi), F.struct(F.lit(j).alias("j"), F.col(c).alias("x")))
+                    for j, (c, lo, hi) in enumerate(keys_small)]
+            cond = None
+            for c, lo, hi in keys_small:
+                term = F.col(c).between(lo, hi)
+                cond = term if cond is None else (cond | term)
+            fetched = (
+                data.where(cond).select(F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("t"))
+                .select("t.j", "t.x").collect()
             )
-            for k in info["ranks"]:
-                found[(c, k)] = values[k - info["below"]]
+            values: dict[int, list] = {}
+            for r in fetched:
+                values.setdefault(r["j"], []).append(r["x"])
+            for j, key in enumerate(keys_small):
+                ordered = sorted(values.get(j, []))
+                info = small[key]
+                for k in info["ranks"]:
+                    found[(key[0], k)] = ordered[k - info["below"]]
         intervals = {}
         if not wide:
             break

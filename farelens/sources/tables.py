@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelens.functions.price import null_if_nan
 
@@ -99,7 +98,3 @@ class Catalog:
     def feed(self) -> DataFrame:
         return read_feed(self.spark, self.path("offer_feed"))
 
-
-def offers_with_nan_as_null(df: DataFrame) -> DataFrame:
-    """Apply the NaN-as-missing rule to an offer DataFrame built elsewhere."""
-    return df.withColumn("price", null_if_nan(F.col("price")))

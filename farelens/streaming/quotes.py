@@ -21,8 +21,12 @@ QUOTES_SCHEMA = "request_id bigint, model_name string, valid boolean, predicted_
 
 
 def run_quote_stream(spark: SparkSession, source_dir: str, file_glob: str, root: str,
-                     models: FareModels, offers: DataFrame) -> DataFrame:
-    """Price all pending requests once each, append the quotes, stop; return all quotes."""
+                     models: FareModels, offers: DataFrame, processing_time: str | None = None) -> DataFrame:
+    """Price arriving requests once each and append the quotes; return all quotes so far.
+
+    By default all pending requests are priced and the call returns (``availableNow``);
+    with ``processing_time`` the query keeps running in the background.
+    """
     loaded = {name: models.model(name) for name in APP_MODELS}
     scores = spark.createDataFrame(model_scores(models).collect(), "model_name string, score double")
     log = BatchLog(spark, root)
@@ -40,11 +44,9 @@ def run_quote_stream(spark: SparkSession, source_dir: str, file_glob: str, root:
         .parquet(source_dir)
         .dropDuplicates(["request_id"])
     )
-    query = (
-        stream.writeStream.foreachBatch(each)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/_checkpoint")
+    if processing_time:
+        writer.trigger(processingTime=processing_time).start()
+    else:
+        writer.trigger(availableNow=True).start().awaitTermination()
     return log.read("quotes", QUOTES_SCHEMA)

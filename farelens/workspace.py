@@ -52,8 +52,3 @@ def fresh(spark: SparkSession, source: str, *parts: str) -> str:
     """A new, unique folder below :func:`area`, for one run's outputs."""
     return area(spark, source, *parts, uuid.uuid4().hex)
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder if nothing set it yet."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/farelens/rdd-checkpoints")
