@@ -30,7 +30,31 @@ MODEL_ORDER = [
 APP_MODELS = ["random_forest", "boosting_deep", "boosting_light"]
 
 
-def make_regressor(name: str, rounds: int = 100):
+def _megabytes(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def tree_memory_budget(spark) -> int:
+    """Per-task memory (MB) for tree split statistics: a quarter of the heap a task shares.
+
+    Every concurrent task of a forest pass allocates this much for the node group it
+    is splitting, so the budget is the executor heap (the driver's in local mode)
+    divided by the tasks that run at once, kept between 16 and 512 MB.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap, tasks = _megabytes(conf.get("spark.driver.memory", "1g")), sc.defaultParallelism
+    else:
+        heap, tasks = _megabytes(conf.get("spark.executor.memory", "1g")), int(conf.get("spark.executor.cores", "1"))
+    return max(16, min(512, int(heap * 0.25 / max(tasks, 1))))
+
+
+def make_regressor(name: str, rounds: int = 100, tree_memory_mb: int = 256):
     """A fresh, unfitted regressor for a named preset."""
     common = dict(featuresCol=FEATURES, labelCol=LABEL, predictionCol=PREDICTION)
     if name == "linear_regression":
@@ -40,7 +64,7 @@ def make_regressor(name: str, rounds: int = 100):
     if name == "random_forest":
         # Bootstrap samples, all features at each split, deep trees.
         return RandomForestRegressor(numTrees=rounds, featureSubsetStrategy="all", maxDepth=12, seed=SEED,
-                                     subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=512, cacheNodeIds=True, **common)
+                                     subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=tree_memory_mb, cacheNodeIds=True, **common)
     if name == "gradient_boosting":
         # Depth-3 trees, rate 0.1.
         return GBTRegressor(maxIter=rounds, maxDepth=3, stepSize=0.05, seed=SEED, lossType="squared", **common)

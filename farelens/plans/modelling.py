@@ -21,7 +21,7 @@ from farelens import workspace
 from farelens.functions.price import inverse_log_price
 from farelens.ml.encoders import CORE_LAYOUT, FeatureLayout, PopulationScaler, RareToOther, layout_for
 from farelens.ml.metrics import METRIC_COLUMNS, holdout_metrics
-from farelens.ml.models import APP_MODELS, LABEL, MODEL_ORDER, PREDICTION, make_regressor
+from farelens.ml.models import APP_MODELS, LABEL, MODEL_ORDER, PREDICTION, make_regressor, tree_memory_budget
 from farelens.ml.split import test_rows, train_rows, with_split
 from farelens.ml.store import STORE_VERSION, ArtifactStore, input_fingerprint
 from farelens.operators import features as feats
@@ -112,7 +112,7 @@ class FareModels:
         """Preprocessing plus the fitted regressor ``name``, stored together."""
         def fit() -> PipelineModel:
             train = train_rows(self.prepared())
-            regressor = make_regressor(name, self.rounds).fit(train)
+            regressor = make_regressor(name, self.rounds, tree_memory_budget(self.spark)).fit(train)
             return PipelineModel(stages=list(self.preprocessing().stages) + [regressor])
 
         return self._memo(f"model_{name}", lambda: self.store.pipeline(f"model_{name}", fit)[0])
