@@ -13,30 +13,19 @@ the next run fits again. Markers name the run folder they commit.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Bump when the meaning of stored artifacts changes.
-STORE_VERSION = "1"
+from farelens.workspace import input_fingerprint
 
+__all__ = ["ArtifactStore", "STORE_VERSION", "input_fingerprint"]
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Hash of the files under ``path`` (path, size, modification time), from a listing only."""
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    row = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("length").alias("bytes"),
-        F.max("modificationTime").cast("string").alias("newest"),
-        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
-    ).first()
-    text = f"{row['n']}|{row['bytes']}|{row['newest']}|{row['h']}"
-    return hashlib.sha1(text.encode()).hexdigest()[:20]
+# Bump when the meaning of stored artifacts changes.
+STORE_VERSION = "1"
 
 
 class ArtifactStore:

@@ -48,6 +48,23 @@ def area(spark: SparkSession, source: str, *parts: str) -> str:
     return "/".join([shared_root(spark), "farelens", f"v{__version__}", source_key(source), *parts])
 
 
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Hash of the files under ``paths`` (path, size, modification time), from a listing only."""
+    from pyspark.sql import functions as F
+
+    parts = []
+    for path in paths:
+        files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+        row = files.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("length").alias("bytes"),
+            F.max("modificationTime").cast("string").alias("newest"),
+            F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+        ).first()
+        parts.append(f"{row['n']}|{row['bytes']}|{row['newest']}|{row['h']}")
+    return hashlib.sha1(";".join(parts).encode()).hexdigest()[:20]
+
+
 def fresh(spark: SparkSession, source: str, *parts: str) -> str:
     """A new, unique folder below :func:`area`, for one run's outputs."""
     return area(spark, source, *parts, uuid.uuid4().hex)
