@@ -77,19 +77,26 @@ def processed_flights(offers: DataFrame) -> DataFrame:
     )
 
 
-def add_exploration_columns(processed: DataFrame, fences: DataFrame) -> DataFrame:
+def add_exploration_columns(processed: DataFrame, fences: DataFrame | None = None) -> DataFrame:
     """Add the exploration and modelling columns to processed offers.
 
-    ``fences`` is the one-row output of ``iqr_fences``; it is broadcast (one row).
+    ``fences`` is the one-row output of ``iqr_fences`` (broadcast); without it the
+    capped log price is left out, which spares the quantile computation for jobs that
+    do not use it.
     """
-    lo, hi, x = F.col("lower_fence"), F.col("upper_fence"), F.col("price_log")
+    x = F.col("price_log")
     dep, arr = F.col("departure_hour"), F.col("arrival_hour")
     minutes, stops = F.col("duration_minutes"), F.col("stops")
     hours = F.floor(minutes / 60)
-    out = processed.crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence")))
+    capped = []
+    out = processed
+    if fences is not None:
+        lo, hi = F.col("lower_fence"), F.col("upper_fence")
+        out = processed.crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence")))
+        capped = [F.when(x < lo, lo).when(x > hi, hi).otherwise(x).alias("price_log_capped")]
     return out.select(
         *processed.columns,
-        F.when(x < lo, lo).when(x > hi, hi).otherwise(x).alias("price_log_capped"),
+        *capped,
         price_per_hour("price", "duration_minutes").alias("price_per_hour"),
         stop_label(stops).alias("stop_category"),
         (minutes * stops).alias("duration_x_stops"),

@@ -1,4 +1,4 @@
-"""Reference predictors and the evaluation tables built on them.
+"""Baseline predictors and the evaluation tables built on them.
 
 Three predictors fitted on the training rows, which SQL can state exactly: the mean
 log fare, the mean per cabin (else the global mean) and the mean per cabin and stops
@@ -17,11 +17,11 @@ from farelens.ml.split import test_rows, train_rows, with_split
 from farelens.operators.features import processed_flights
 from farelens.sources.tables import Catalog
 
-REFERENCE_PREDICTORS = ["global_mean", "cabin_mean", "cabin_stops_mean"]
+BASELINE_PREDICTORS = ["global_mean", "cabin_mean", "cabin_stops_mean"]
 
 
-def reference_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """model, flight_id, price_log, predicted_log for each reference predictor on the test rows."""
+def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """model, flight_id, price_log, predicted_log for each baseline predictor on the test rows."""
     rows = with_split(processed_flights(Catalog(spark, data_dir).offers())).where(F.col("price_log").isNotNull())
     train, test = train_rows(rows), test_rows(rows)
     overall = train.agg(F.avg("price_log").alias("g"))
@@ -48,13 +48,13 @@ def reference_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout R2, MAE, RMSE, MAPE and accuracy of the three reference predictors."""
-    return holdout_metrics(reference_predictions(spark, data_dir)).select(*METRIC_COLUMNS)
+    """Holdout R2, MAE, RMSE, MAPE and accuracy of the three baseline predictors."""
+    return holdout_metrics(baseline_predictions(spark, data_dir)).select(*METRIC_COLUMNS)
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and cabin-mean predicted fares of every test offer, on both scales."""
-    p = reference_predictions(spark, data_dir).where(F.col("model") == "cabin_mean")
+    p = baseline_predictions(spark, data_dir).where(F.col("model") == "cabin_mean")
     return p.select(
         "flight_id", F.col("price_log").alias("actual_log"), "predicted_log",
         inverse_log_price("price_log").alias("actual_price"), inverse_log_price("predicted_log").alias("predicted_price"),
@@ -72,7 +72,7 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation of log residuals, and the actual fare range, per predictor."""
-    p = reference_predictions(spark, data_dir)
+    p = baseline_predictions(spark, data_dir)
     r = F.col("price_log") - F.col("predicted_log")
     actual = inverse_log_price("price_log")
     return p.groupBy("model").agg(
@@ -84,7 +84,7 @@ def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_REFERENCE_CTE = """
+_BASELINE_CTE = """
 s AS (SELECT *, CASE WHEN price > -1 THEN ln(1 + price) END AS price_log,
              CASE WHEN CAST('0x' || substr(md5('42:' || CAST(flight_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 20
                   THEN 'test' ELSE 'train' END AS split
@@ -101,7 +101,7 @@ p AS (SELECT 'global_mean' AS model, flight_id, price_log, g AS predicted_log FR
       UNION ALL SELECT 'cabin_stops_mean', flight_id, price_log, coalesce(cs, c, g) FROM t)"""
 
 HOLDOUT_METRICS_SQL = f"""
-WITH {_REFERENCE_CTE},
+WITH {_BASELINE_CTE},
 m AS (SELECT model, count(*) AS n,
         avg(abs(price_log - predicted_log)) AS mae_log,
         avg(abs((exp(price_log) - 1) - (exp(predicted_log) - 1))) AS mae,
@@ -116,19 +116,19 @@ FROM m
 """
 
 PREDICTED_VS_ACTUAL_SQL = f"""
-WITH {_REFERENCE_CTE}
+WITH {_BASELINE_CTE}
 SELECT flight_id, price_log AS actual_log, predicted_log, exp(price_log) - 1 AS actual_price,
        exp(predicted_log) - 1 AS predicted_price FROM p WHERE model = 'cabin_mean'
 """
 
 RESIDUALS_SQL = f"""
-WITH {_REFERENCE_CTE}
+WITH {_BASELINE_CTE}
 SELECT flight_id, (exp(price_log) - 1) - (exp(predicted_log) - 1) AS residual, price_log - predicted_log AS residual_log
 FROM p WHERE model = 'cabin_mean'
 """
 
 RESIDUAL_SUMMARY_SQL = f"""
-WITH {_REFERENCE_CTE}
+WITH {_BASELINE_CTE}
 SELECT model, CAST(count(*) AS BIGINT) AS n, avg(price_log - predicted_log) AS mean_residual_log,
        stddev_pop(price_log - predicted_log) AS std_residual_log,
        min(exp(price_log) - 1) AS min_actual_price, max(exp(price_log) - 1) AS max_actual_price

@@ -38,7 +38,13 @@ def _fenced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _derived(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.route_frequency(_fenced(spark, data_dir))
+    """Processed offers with exploration columns (no capped price) and route frequency."""
+    return features.route_frequency(_unfenced(spark, data_dir))
+
+
+def _unfenced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed offers with the exploration columns except the capped log price."""
+    return features.add_exploration_columns(_processed(spark, data_dir))
 
 
 def processed_flights_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +98,11 @@ FROM flight_offers o LEFT JOIN airports a ON a.code = o.from_airport LEFT JOIN a
 
 def feature_set_projection(spark: SparkSession, data_dir: str, feature_set: str = "core") -> DataFrame:
     """flight_id, a named feature set and price_log for every offer."""
-    return features.feature_set_projection(_derived(spark, data_dir), feature_set)
+    if "price_log_capped" in features.FEATURE_SETS.get(feature_set, []):
+        derived = features.route_frequency(_fenced(spark, data_dir))
+    else:
+        derived = _derived(spark, data_dir)
+    return features.feature_set_projection(derived, feature_set)
 
 
 FEATURE_SET_PROJECTION_SQL = f"""
@@ -149,7 +159,7 @@ def kde_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric features, pairwise complete."""
-    return stats.correlation_matrix(_fenced(spark, data_dir), CORRELATION_COLUMNS)
+    return stats.correlation_matrix(_unfenced(spark, data_dir), CORRELATION_COLUMNS)
 
 
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +175,7 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of five key columns with |r| above 0.8."""
-    return stats.collinear_pairs(_fenced(spark, data_dir), COLLINEAR_COLUMNS, 0.8)
+    return stats.collinear_pairs(_unfenced(spark, data_dir), COLLINEAR_COLUMNS, 0.8)
 
 
 def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +205,7 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.unionByName(collinear).unionByName(derived_cols).unionByName(route).unionByName(card)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _DERIVED_CTE = f"""{PROCESSED_CTE}, {_FENCES_SQL},
 routes AS (SELECT from_airport, to_airport, count(*) AS route_frequency FROM offers

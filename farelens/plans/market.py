@@ -170,7 +170,7 @@ def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = Catalog(spark, data_dir).offers()
     out = workspace.fresh(spark, data_dir, "dashboard")
     market.market_dashboard(offers, processed_flights(offers)).write.parquet(f"{out}/panels")
-    preview_rows(offers).write.parquet(f"{out}/preview")
+    preview_rows(spark.read.parquet(Catalog(spark, data_dir).path("flight_offers"))).write.parquet(f"{out}/preview")
     return spark.read.parquet(f"{out}/panels")
 
 

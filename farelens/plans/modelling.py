@@ -8,6 +8,7 @@ is fitted once and stored with its preprocessing; every later job loads them.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel
@@ -30,6 +31,8 @@ from farelens.sources.tables import Catalog, table_path
 
 DEFAULT_ROUNDS = 100
 
+log = logging.getLogger("farelens")
+
 
 class FareModels:
     """Prepared rows and fitted fare models of one offer table and feature set."""
@@ -55,9 +58,8 @@ class FareModels:
             if self.feature_set == "core":
                 derived = processed
             else:
-                derived = feats.route_frequency(
-                    feats.add_exploration_columns(processed, stats.iqr_fences(self.spark, processed))
-                )
+                fences = stats.iqr_fences(self.spark, processed) if "price_log_capped" in self.columns else None
+                derived = feats.route_frequency(feats.add_exploration_columns(processed, fences))
             self._source = with_split(derived)
         return self._source
 
@@ -91,8 +93,12 @@ class FareModels:
             src = self.source()
             rows = self.complete(src)
             out = self.preprocessing().transform(rows).select("flight_id", "split", LABEL, "features")
+            # Boosting and forests make many passes over these rows; spread them over every
+            # core when the input arrives in fewer partitions (a large input already is).
             parallelism = self.spark.sparkContext.defaultParallelism
-            out.repartition(parallelism).write.parquet(location)
+            if out.rdd.getNumPartitions() < parallelism:
+                out = out.repartition(parallelism)
+            out.write.parquet(location)
             counts = src.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("split") == "test").alias("test")).first()
             kept = self.spark.read.parquet(location).agg(
                 F.count(F.lit(1)).alias("kept"), F.count_if(F.col("split") == "test").alias("test")
@@ -181,6 +187,9 @@ def train_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fm = _models(spark, data_dir)
     store = fm.store
+    counts = fm.row_counts()
+    log.info("training rows: %(rows)d offers, %(rows_left_out)d left out for a missing label or "
+             "feature, %(test_rows)d scorable test rows", counts)
     store.table("processed", lambda loc: fm.source().write.parquet(loc))
     store.table("test_rows", lambda loc: test_rows(fm.prepared()).write.parquet(loc))
     board = fm.leaderboard(APP_MODELS)
@@ -402,3 +411,19 @@ def one_hot_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped = StringIndexerModel.from_labels(list(indexer.labels)[1:], inputCol="cabin", outputCol="cabin_idx",
                                              handleInvalid="keep")
     return _one_hot_array(df, dropped, "cabin_onehot_drop")
+
+
+_CABIN_CATEGORIES_SQL = """
+WITH s AS (SELECT *, CASE WHEN CAST('0x' || substr(md5('42:' || CAST(flight_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 20
+                     THEN 'test' ELSE 'train' END AS split FROM flight_offers),
+cats AS (SELECT list(cabin ORDER BY cabin COLLATE "C") AS c
+         FROM (SELECT DISTINCT cabin FROM s WHERE split = 'train' AND cabin IS NOT NULL))"""
+
+ONE_HOT_SQL = _CABIN_CATEGORIES_SQL + """
+SELECT flight_id, list_transform(c, lambda k: CASE WHEN s.cabin = k THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS cabin_onehot FROM s, cats
+"""
+
+ONE_HOT_DROP_FIRST_SQL = _CABIN_CATEGORIES_SQL + """
+SELECT flight_id, list_transform(c[2:], lambda k: CASE WHEN s.cabin = k THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS cabin_onehot_drop
+FROM s, cats
+"""

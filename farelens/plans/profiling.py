@@ -79,13 +79,18 @@ DESCRIBE_NUMERIC_SQL = f"WITH {OFFERS_CTE}\n" + "\nUNION ALL ".join(
 )
 
 
+def _raw_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offer table exactly as stored (a NaN fare stays NaN)."""
+    return spark.read.parquet(Catalog(spark, data_dir).path("flight_offers"))
+
+
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows repeating an earlier row once flight_id is ignored."""
-    return profile.duplicate_count(Catalog(spark, data_dir).offers())
+    """Rows repeating an earlier row once flight_id is ignored (NaN fares equal each other, not NULL)."""
+    return profile.duplicate_count(_raw_offers(spark, data_dir))
 
 
-DUPLICATE_COUNT_SQL = f"""
-WITH {OFFERS_CTE},
+DUPLICATE_COUNT_SQL = """
+WITH offers AS (SELECT * FROM flight_offers),
 d AS (SELECT DISTINCT airline, from_airport, to_airport, departure_time, arrival_time, duration_minutes,
              stops, cabin, price, available_seats FROM offers)
 SELECT CAST((SELECT count(*) FROM offers) AS BIGINT) AS row_count,
@@ -153,11 +158,11 @@ SELECT * FROM r WHERE rank <= 30"""
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten offers with the smallest flight_id."""
-    return profile.preview_rows(Catalog(spark, data_dir).offers())
+    """The ten offers with the smallest flight_id, columns as stored."""
+    return profile.preview_rows(_raw_offers(spark, data_dir))
 
 
-PREVIEW_ROWS_SQL = f"WITH {OFFERS_CTE} SELECT * FROM offers ORDER BY flight_id LIMIT 10"
+PREVIEW_ROWS_SQL = "SELECT * FROM flight_offers ORDER BY flight_id LIMIT 10"
 
 
 def exploration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +189,7 @@ def exploration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name",
         F.explode(F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value")) for s in stats])).alias("s"),
     ).select(F.lit("describe").alias("section"), "column_name", "s.statistic", "s.value")
-    dups = profile.duplicate_count(offers).select(
+    dups = profile.duplicate_count(_raw_offers(spark, data_dir)).select(
         F.lit("duplicates").alias("section"), F.lit("*").alias("column_name"),
         F.lit("duplicate_rows").alias("statistic"), F.col("duplicate_rows").cast("double").alias("value"),
     )

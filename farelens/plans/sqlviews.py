@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of job results (DuckDB dialect)."""
 
 # Offers with a NaN fare read as missing.
 OFFERS_CTE = (

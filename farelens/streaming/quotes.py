@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.ml.models import APP_MODELS
 from farelens.plans.modelling import FareModels
-from farelens.plans.quoting import QUOTE_COLUMNS, model_scores, price_requests
+from farelens.plans.quoting import QUOTE_COLUMNS, checked_requests, model_scores, price_requests
 from farelens.sources.tables import REQUEST_SCHEMA
 from farelens.streaming.batchlog import BatchLog
 
@@ -34,8 +34,12 @@ def run_quote_stream(spark: SparkSession, source_dir: str, file_glob: str, root:
     def each(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        quotes = price_requests(batch, offers, models, loaded, scores).select(*QUOTE_COLUMNS)
-        log.write(batch_id, {"quotes": quotes})
+        prepared = checked_requests(batch, offers).persist()
+        try:
+            quotes = price_requests(prepared, models, loaded, scores).select(*QUOTE_COLUMNS)
+            log.write(batch_id, {"quotes": quotes})
+        finally:
+            prepared.unpersist()
 
     stream = (
         spark.readStream.schema(REQUEST_SCHEMA)

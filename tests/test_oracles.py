@@ -49,6 +49,8 @@ CASES = [
     (modelling.rare_to_other_fitted, modelling.RARE_TO_OTHER_FITTED_SQL),
     (modelling.rare_to_other_self, modelling.RARE_TO_OTHER_SELF_SQL),
     (modelling.standard_scale, modelling.STANDARD_SCALE_SQL),
+    (modelling.one_hot, modelling.ONE_HOT_SQL),
+    (modelling.one_hot_drop_first, modelling.ONE_HOT_DROP_FIRST_SQL),
     (baselines.holdout_metrics_job, baselines.HOLDOUT_METRICS_SQL),
     (baselines.predicted_vs_actual, baselines.PREDICTED_VS_ACTUAL_SQL),
     (baselines.residuals, baselines.RESIDUALS_SQL),
