@@ -147,3 +147,15 @@ def top_categories(df: DataFrame, columns: list[str] = ("airline", "from_airport
 def preview_rows(df: DataFrame, n: int = 10, key: str = "flight_id") -> DataFrame:
     """The ``n`` rows with the smallest ``key`` (a top-k, not a full sort)."""
     return df.orderBy(key).limit(n)
+
+
+def select_by_type(df: DataFrame, kind: str = "numeric") -> DataFrame:
+    """Only the numeric columns (``kind='numeric'``) or only the text columns (``'string'``)."""
+    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+    if kind == "numeric":
+        keep = [f.name for f in df.schema.fields if isinstance(f.dataType, numeric)]
+    elif kind == "string":
+        keep = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    else:
+        raise ValueError("kind must be 'numeric' or 'string'")
+    return df.select(*keep)
