@@ -3,8 +3,9 @@
 Requests are read as a stream; ``dropDuplicates`` on request_id keeps each request
 once across the whole stream and across restarts (the seen ids live in the state
 store, RocksDB-backed for large state, with no watermark so a late retry is still
-recognised). Models and their scores are loaded once before the stream starts and
-reused by every micro-batch; quotes are appended through a ``BatchLog``.
+recognised). Models, their scores and the offered categories used by the form checks
+are prepared once before the stream starts and reused by every micro-batch; quotes
+are appended through a ``BatchLog``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.ml.models import APP_MODELS
+from farelens.operators.requests import offer_domains
 from farelens.plans.modelling import FareModels
 from farelens.plans.quoting import QUOTE_COLUMNS, checked_requests, model_scores, price_requests
 from farelens.sources.tables import REQUEST_SCHEMA
@@ -29,12 +31,17 @@ def run_quote_stream(spark: SparkSession, source_dir: str, file_glob: str, root:
     """
     loaded = {name: models.model(name) for name in APP_MODELS}
     scores = spark.createDataFrame(model_scores(models).collect(), "model_name string, score double")
+    # The offered categories are fixed for the stream's life: compute them once, keep
+    # them on the executors, and join every micro-batch against them.
+    domains = {k: v.persist() for k, v in offer_domains(offers).items()}
+    for d in domains.values():
+        d.count()
     log = BatchLog(spark, root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        prepared = checked_requests(batch, offers).persist()
+        prepared = checked_requests(batch, offers, domains).persist()
         try:
             quotes = price_requests(prepared, models, loaded, scores).select(*QUOTE_COLUMNS)
             log.write(batch_id, {"quotes": quotes})
@@ -51,6 +58,8 @@ def run_quote_stream(spark: SparkSession, source_dir: str, file_glob: str, root:
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/_checkpoint")
     if processing_time:
         writer.trigger(processingTime=processing_time).start()
-    else:
-        writer.trigger(availableNow=True).start().awaitTermination()
+        return log.read("quotes", QUOTES_SCHEMA)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    for d in domains.values():
+        d.unpersist()
     return log.read("quotes", QUOTES_SCHEMA)
