@@ -46,6 +46,25 @@ def table_info(df: DataFrame) -> DataFrame:
     )
 
 
+def shape_and_missing(df: DataFrame) -> DataFrame:
+    """(section, column_name, statistic, value) from one aggregate.
+
+    Section 'info': non_null per column, and '*' rows and columns; section 'nulls':
+    null_count per column (rows minus values that are neither NULL nor NaN).
+    """
+    cols = df.columns
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(_present(df, c)).alias(f"_nn_{i}") for i, c in enumerate(cols)])
+
+    def row(section, column, statistic, value):
+        return F.struct(F.lit(section).alias("section"), F.lit(column).alias("column_name"),
+                        F.lit(statistic).alias("statistic"), value.cast("double").alias("value"))
+
+    rows = [row("info", c, "non_null", F.col(f"_nn_{i}")) for i, c in enumerate(cols)]
+    rows += [row("info", "*", "rows", F.col("_rows")), row("info", "*", "columns", F.lit(len(cols)))]
+    rows += [row("nulls", c, "null_count", F.col("_rows") - F.col(f"_nn_{i}")) for i, c in enumerate(cols)]
+    return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Missing values (NULL, or NaN in a floating column) per column, zeros included."""
     wide = df.agg(*[F.count_if(~_present(df, c)).alias(f"_n{i}") for i, c in enumerate(df.columns)])

@@ -168,21 +168,7 @@ PREVIEW_ROWS_SQL = "SELECT * FROM flight_offers ORDER BY flight_id LIMIT 10"
 def exploration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, types, missing values, numeric summary and duplicates as one long table."""
     offers = Catalog(spark, data_dir).offers()
-    info = profile.table_info(offers)
-    info_rows = info.select(
-        F.lit("info").alias("section"), "column_name", F.lit("non_null").alias("statistic"),
-        F.col("non_null").cast("double").alias("value"),
-    )
-    shape = info.limit(1).select(
-        F.explode(F.array(
-            F.struct(F.lit("rows").alias("statistic"), F.col("row_count").cast("double").alias("value")),
-            F.struct(F.lit("columns").alias("statistic"), F.col("column_count").cast("double").alias("value")),
-        )).alias("s")
-    ).select(F.lit("info").alias("section"), F.lit("*").alias("column_name"), "s.statistic", "s.value")
-    nulls = profile.null_counts(offers).select(
-        F.lit("nulls").alias("section"), "column_name", F.lit("null_count").alias("statistic"),
-        F.col("null_count").cast("double").alias("value"),
-    )
+    shape = profile.shape_and_missing(offers)
     desc = profile.describe_numeric(spark, offers)
     stats = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
     desc_rows = desc.select(
@@ -193,4 +179,4 @@ def exploration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("duplicates").alias("section"), F.lit("*").alias("column_name"),
         F.lit("duplicate_rows").alias("statistic"), F.col("duplicate_rows").cast("double").alias("value"),
     )
-    return info_rows.unionByName(shape).unionByName(nulls).unionByName(desc_rows).unionByName(dups)
+    return shape.unionByName(desc_rows).unionByName(dups)
