@@ -180,29 +180,26 @@ def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target correlations, collinear pairs, target-derived columns, route correlation and
-    category cardinalities, as one (check, subject, value, flagged) table."""
-    derived = _derived(spark, data_dir).cache()
-    target = stats.target_correlations(derived, TARGET_CANDIDATES, "price", 9).select(
-        F.lit("target_corr").alias("check"), F.col("column_name").alias("subject"),
-        F.col("r").alias("value"), F.lit(False).alias("flagged"),
-    )
-    collinear = stats.collinear_pairs(derived, COLLINEAR_COLUMNS, 0.8).select(
-        F.lit("collinear").alias("check"), F.concat_ws("|", "col_a", "col_b").alias("subject"),
-        F.col("r").alias("value"), F.lit(True).alias("flagged"),
-    )
-    derived_cols = spark.createDataFrame(
-        [("derived", c, None, True) for c in features.TARGET_DERIVED if c == "price_per_hour"],
-        "check string, subject string, value double, flagged boolean",
-    )
-    route = stats.pair_correlations(derived, [("route_frequency", "price")]).select(
-        F.lit("route_corr").alias("check"), F.lit("route_frequency").alias("subject"),
-        F.col("r").alias("value"), F.lit(False).alias("flagged"),
-    )
-    card = column_cardinality(derived, ["airline", "from_airport", "to_airport", "cabin"]).select(
-        F.lit("cardinality").alias("check"), F.col("column_name").alias("subject"),
-        F.col("distinct_values").cast("double").alias("value"), F.lit(False).alias("flagged"),
-    )
-    return target.unionByName(collinear).unionByName(derived_cols).unionByName(route).unionByName(card)
+    category cardinalities, as one (check, subject, value, flagged) table.
+
+    Every correlation comes from one stacked aggregate and the cardinalities from one
+    more; the few result rows are then arranged into the report.
+    """
+    derived = _derived(spark, data_dir)
+    target_pairs = [(c, "price") for c in TARGET_CANDIDATES]
+    collinear = [(COLLINEAR_COLUMNS[i], COLLINEAR_COLUMNS[j])
+                 for i in range(len(COLLINEAR_COLUMNS)) for j in range(i + 1, len(COLLINEAR_COLUMNS))]
+    pairs = list(dict.fromkeys(target_pairs + collinear + [("route_frequency", "price")]))
+    r = {(row.col_a, row.col_b): row.r for row in stats.pair_pearson(derived, pairs).collect()}
+    ranked = sorted(TARGET_CANDIDATES, key=lambda c: (r[(c, "price")] is None, -(r[(c, "price")] or 0.0), c))
+    rows = [("target_corr", c, r[(c, "price")], False) for c in ranked[:9]]
+    rows += [("collinear", f"{a}|{b}", r[(a, b)], True) for a, b in collinear if r[(a, b)] is not None and abs(r[(a, b)]) > 0.8]
+    rows += [("derived", "price_per_hour", None, True)]
+    rows += [("route_corr", "route_frequency", r[("route_frequency", "price")], False)]
+    card = {row.column_name: row.distinct_values for row in
+            column_cardinality(derived, ["airline", "from_airport", "to_airport", "cabin"]).collect()}
+    rows += [("cardinality", c, float(card[c]), False) for c in ["airline", "from_airport", "to_airport", "cabin"]]
+    return spark.createDataFrame(rows, "check string, subject string, value double, flagged boolean")
 
 
 # ---------------------------------------------------------------- the same results in SQL

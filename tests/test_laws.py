@@ -80,3 +80,19 @@ def test_compaction_changes_nothing(spark, sf0001):
     base_ids = set(pd.read_parquet(os.path.join(sf0001, "flight_offers.parquet")).flight_id)
     ids = [r[0] for r in before]
     assert len(ids) == len(set(ids)) and base_ids <= set(ids)
+
+
+def test_leakage_report_agrees_with_its_parts(spark, sf0001):
+    from farelens.plans import exploration as X
+
+    got = {(r.check, r.subject): (r.value, r.flagged) for r in X.leakage_report(spark, sf0001).collect()}
+    targets = {r.column_name: r.r for r in X.target_correlations(spark, sf0001).collect()}
+    pairs = {f"{r.col_a}|{r.col_b}": r.r for r in X.collinear_pairs(spark, sf0001).collect()}
+    route = {r.pair: r.r for r in X.pair_correlation(spark, sf0001).collect()}["route_frequency|price"]
+    assert {s for c, s in got if c == "target_corr"} == set(targets)
+    assert all(abs(got[("target_corr", c)][0] - v) < 1e-12 for c, v in targets.items())
+    assert {s for c, s in got if c == "collinear"} == set(pairs)
+    assert abs(got[("route_corr", "route_frequency")][0] - route) < 1e-12
+    assert got[("derived", "price_per_hour")] == (None, True)
+    card = {r.column_name: r.distinct_values for r in profiling.column_cardinality(spark, sf0001).collect()}
+    assert all(got[("cardinality", c)][0] == card[c] for c in ["airline", "from_airport", "to_airport", "cabin"])
