@@ -427,3 +427,35 @@ ONE_HOT_DROP_FIRST_SQL = _CABIN_CATEGORIES_SQL + """
 SELECT flight_id, list_transform(c[2:], lambda k: CASE WHEN s.cabin = k THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS cabin_onehot_drop
 FROM s, cats
 """
+
+
+def _processed_split_sql() -> str:
+    from farelens.plans.sqlviews import PROCESSED_CTE
+
+    return PROCESSED_CTE + """,
+s AS (SELECT *, CASE WHEN CAST('0x' || substr(md5('42:' || CAST(flight_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 20
+                     THEN 'test' ELSE 'train' END AS split FROM processed),
+kept AS (SELECT * FROM s WHERE price_log IS NOT NULL AND airline IS NOT NULL AND from_airport IS NOT NULL
+         AND to_airport IS NOT NULL AND cabin IS NOT NULL AND stops IS NOT NULL AND duration_minutes IS NOT NULL
+         AND available_seats IS NOT NULL),
+fit AS (SELECT * FROM kept WHERE split = 'train')"""
+
+
+def _vocab_sql(col: str) -> str:
+    return (f"(SELECT v FROM (SELECT {col} AS v, count(*) AS n FROM fit GROUP BY {col} "
+            f"ORDER BY n DESC, v COLLATE \"C\" LIMIT 30))")
+
+
+FEATURE_NAMES_SQL = "WITH " + _processed_split_sql() + """,
+cats AS (
+  SELECT 1 AS block, 'airline' AS col, CASE WHEN airline IN """ + _vocab_sql("airline") + """ THEN airline ELSE 'OTHER' END AS v FROM fit
+  UNION SELECT 2, 'from_airport', CASE WHEN from_airport IN """ + _vocab_sql("from_airport") + """ THEN from_airport ELSE 'OTHER' END FROM fit
+  UNION SELECT 3, 'to_airport', CASE WHEN to_airport IN """ + _vocab_sql("to_airport") + """ THEN to_airport ELSE 'OTHER' END FROM fit
+  UNION SELECT 4, 'cabin', cabin FROM fit
+  UNION SELECT 5, 'departure_period', departure_period FROM fit
+  UNION SELECT 6, 'arrival_period', arrival_period FROM fit),
+names AS (
+  SELECT 0 AS block, 0 AS k, 'stops' AS name UNION ALL SELECT 0, 1, 'duration_minutes' UNION ALL SELECT 0, 2, 'available_seats'
+  UNION ALL SELECT block, row_number() OVER (PARTITION BY block ORDER BY v COLLATE "C"), col || '_' || v FROM cats)
+SELECT CAST(row_number() OVER (ORDER BY block, k) - 1 AS INTEGER) AS position, name FROM names
+"""
