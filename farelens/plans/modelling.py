@@ -459,3 +459,38 @@ names AS (
   UNION ALL SELECT block, row_number() OVER (PARTITION BY block ORDER BY v COLLATE "C"), col || '_' || v FROM cats)
 SELECT CAST(row_number() OVER (ORDER BY block, k) - 1 AS INTEGER) AS position, name FROM names
 """
+
+
+def _one_hot_list_sql(block: int, value: str) -> str:
+    return (f"list_transform((SELECT list(v ORDER BY v COLLATE \"C\") FROM cats WHERE block = {block}), "
+            f"lambda k: CASE WHEN {value} = k THEN 1.0 ELSE 0.0 END)")
+
+
+ASSEMBLE_FEATURES_SQL = "WITH " + _processed_split_sql() + """,
+b AS (SELECT *,
+        CASE WHEN airline IN """ + _vocab_sql("airline") + """ THEN airline ELSE 'OTHER' END AS airline_b,
+        CASE WHEN from_airport IN """ + _vocab_sql("from_airport") + """ THEN from_airport ELSE 'OTHER' END AS from_b,
+        CASE WHEN to_airport IN """ + _vocab_sql("to_airport") + """ THEN to_airport ELSE 'OTHER' END AS to_b
+      FROM kept),
+cats AS (
+  SELECT DISTINCT 1 AS block, airline_b AS v FROM b WHERE split = 'train'
+  UNION SELECT DISTINCT 2, from_b FROM b WHERE split = 'train'
+  UNION SELECT DISTINCT 3, to_b FROM b WHERE split = 'train'
+  UNION SELECT DISTINCT 4, cabin FROM b WHERE split = 'train'
+  UNION SELECT DISTINCT 5, departure_period FROM b WHERE split = 'train'
+  UNION SELECT DISTINCT 6, arrival_period FROM b WHERE split = 'train'),
+m AS (SELECT avg(stops) AS ms, coalesce(nullif(stddev_pop(stops), 0), 1) AS ss,
+             avg(duration_minutes) AS md, coalesce(nullif(stddev_pop(duration_minutes), 0), 1) AS sd,
+             avg(available_seats) AS ma, coalesce(nullif(stddev_pop(available_seats), 0), 1) AS sa FROM fit)
+SELECT flight_id, split,
+  list_concat(
+    [(stops - ms) / ss, (duration_minutes - md) / sd, (available_seats - ma) / sa],
+    """ + _one_hot_list_sql(1, "airline_b") + """,
+    """ + _one_hot_list_sql(2, "from_b") + """,
+    """ + _one_hot_list_sql(3, "to_b") + """,
+    """ + _one_hot_list_sql(4, "cabin") + """,
+    """ + _one_hot_list_sql(5, "departure_period") + """,
+    """ + _one_hot_list_sql(6, "arrival_period") + """
+  )::DOUBLE[] AS features
+FROM b, m
+"""

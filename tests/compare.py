@@ -19,6 +19,8 @@ def _missing(v):
 
 
 def same_value(a, b, tol=1e-9):
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(same_value(x, y, tol) for x, y in zip(a, b))
     if _missing(a) or _missing(b):
         return _missing(a) and _missing(b)
     if isinstance(a, float) or isinstance(b, float):
@@ -28,8 +30,16 @@ def same_value(a, b, tol=1e-9):
     return a == b
 
 
+def _text(v):
+    if isinstance(v, float):
+        return f"{v:.6e}"
+    if isinstance(v, (list, tuple)):
+        return "[" + ",".join(_text(x) for x in v) + "]"
+    return str(v)
+
+
 def _key(row):
-    return tuple((0, "") if _missing(v) else (1, f"{v:.6e}" if isinstance(v, float) else str(v)) for v in row)
+    return tuple((0, "") if _missing(v) else (1, _text(v)) for v in row)
 
 
 def assert_same_rows(spark_df, con, sql, tol=1e-9):
