@@ -141,7 +141,27 @@ class FareModels:
 
         return self._memo(f"metrics_{name}", lambda: self.store.table(f"metrics_{name}", build)[0])
 
+    def fit_all(self, names) -> None:
+        """Fit and score several models at once from concurrent threads.
+
+        Each boosting round is a series of short Spark jobs; running independent models
+        side by side keeps the cores busy between them. The shared preprocessing and
+        prepared rows are materialised first.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        self.prepared()
+        pending = [n for n in names if f"metrics_{n}" not in self._loaded]
+        if len(pending) < 2:
+            for n in pending:
+                self.metrics(n)
+            return
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            for result in [pool.submit(self.metrics, n) for n in pending]:
+                result.result()
+
     def leaderboard(self, names=MODEL_ORDER) -> DataFrame:
+        self.fit_all(names)
         out = None
         for n in names:
             m = self.metrics(n)
