@@ -52,3 +52,11 @@ def test_select_by_type(spark, sf0001):
     offers = Catalog(spark, sf0001).offers()
     assert select_by_type(offers, "numeric").columns == ["flight_id", "duration_minutes", "stops", "price", "available_seats"]
     assert "airline" in select_by_type(offers, "string").columns
+
+
+def test_tree_memory_budget_follows_the_heap(spark):
+    from farelens.ml.models import _megabytes, tree_memory_budget
+
+    assert [_megabytes(t) for t in ["1g", "512m", "2048k", "1.5g", "16G"]] == [1024, 512, 2, 1536, 16384]
+    budget = tree_memory_budget(spark)
+    assert 16 <= budget <= 512
