@@ -15,6 +15,7 @@ first; repeated rows are written one by one.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -32,7 +33,9 @@ from farelens.llm.tables import located, scratch, stored
 
 INDEX = "doc_id long, file string, place long, file_start long, at long, size long"
 #: Pieces of text whose ids a worker remembers.
-MEMORY = 400_000
+MEMORY = 1_000_000
+#: A space before more white space or the end; such texts are not encoded word by word.
+RUN_OF_SPACE = re.compile(r" (?:\s|\Z)")
 
 
 def masked(data: bytes) -> int:
@@ -77,9 +80,10 @@ class Encoder:
         if len(self.known) > MEMORY:
             self.forget()
         pieces = [self._pieces(t) for t in texts]
-        new = list({p for text in pieces for p in text if p not in self.known})
+        new = list(set().union(*pieces) - self.known.keys())
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            whole = [p[:-1] if p.endswith(" ") else " " + p for p in new]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.starts.append(self.starts[-1][-1] + np.cumsum([len(x) for x in found]))
             self.ids.append(np.fromiter((i for x in found for i in x), np.uint32))
@@ -95,12 +99,15 @@ class Encoder:
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        if not text:
-            return []
-        first, *rest = text.split(" ")
-        if any(not w or w[0].isspace() for w in rest):
-            return [text]
-        return [first, *(" " + w for w in rest)] if first else [" " + w for w in rest]
+        """Words that follow a space, without it; a piece that follows none ends with a space instead."""
+        if RUN_OF_SPACE.search(text):
+            return [text + " "]
+        pieces = text.split(" ")
+        if pieces[0]:
+            pieces[0] += " "
+        else:
+            del pieces[0]
+        return pieces
 
 
 @cache
