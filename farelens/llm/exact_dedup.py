@@ -18,9 +18,14 @@ from pyspark.sql import functions as F
 
 from farelens.llm.tables import hot_lookup, located, scratch, stored
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-BOUNDED = "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage"
+STATE = "spark.sql.streaming.stateStore"
+#: State lives in RocksDB: memory is bounded, batches add to a change log, files take only the room they fill.
+STATE_SETTINGS = {
+    f"{STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE}.rocksdb.boundedMemoryUsage": "true",
+    f"{STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE}.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -33,9 +38,9 @@ def digest_state(spark: SparkSession, log: str, checkpoint: str, files_per_batch
     Calling it again after more files were added to ``log`` carries on from the same
     ``checkpoint``, so a later delivery is deduplicated against all earlier ones.
     """
-    before = {name: spark.conf.get(name, None) for name in (PROVIDER, BOUNDED)}
-    spark.conf.set(PROVIDER, ROCKSDB)
-    spark.conf.set(BOUNDED, "true")
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         announced = (
             spark.readStream.schema("doc_id long, digest string, file long, row long")
