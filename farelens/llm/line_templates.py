@@ -15,7 +15,7 @@ stay; a null text is empty and has no lines; repeated rows are treated alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.tables import hot_lookup, located, stored
@@ -28,26 +28,35 @@ LEAST_TEXTS = 10
 AGREEMENT = 0.6
 
 
-def _lines(rows: DataFrame) -> DataFrame:
-    lines = rows.where("text != ''").select("file", "row", F.xxhash64("text").alias("of"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("tokens", F.split(F.regexp_replace(F.trim("line"), "[0-9]+", "0"), " +"))
-    lines = lines.where(F.size("tokens") >= LEAST_TOKENS)
-    return lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)))
+def _tokens(line: Column) -> Column:
+    """Tokens of a line, with every number written as 0."""
+    return F.split(F.regexp_replace(F.trim(line), "[0-9]+", "0"), " +")
+
+
+def _leaf(tokens: Column) -> Column:
+    """The tree's leaf for a line; none for a short one."""
+    return F.when(F.size(tokens) >= LEAST_TOKENS, F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING)))
 
 
 def recurring_lines(rows: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """``file, row, line_no`` of each line whose template recurs in ``least_texts`` texts."""
-    lines = _lines(rows)
-    texts = lines.groupBy("leaf", "of").agg(F.count(F.lit(1)).alias("n"))
-    leaves = texts.groupBy("leaf").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"))
-    leaves = stored(leaves, "leaves")
-    total = leaves.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    leaves = leaves.where(F.col("texts") >= least_texts).select("leaf", "n")
-    found = stored(hot_lookup(lines.select("file", "row", "of", "line_no", "leaf", "tokens"), leaves, "leaf", "n", total), "leaf-lines")
+    leaves = F.transform(F.split("text", "\n"), lambda line: _leaf(_tokens(line)))
+    lines = rows.where("text != ''").select("file", "row", F.xxhash64("text").alias("of"), F.posexplode(leaves).alias("line_no", "leaf"))
+    lines = stored(lines.where("leaf IS NOT NULL"), "lines")
+    texts = lines.groupBy("leaf", "of").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf")
+    common = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n")).where(F.col("texts") >= least_texts)
+    total = lines.count()
+    marked = hot_lookup(lines, stored(common.select("leaf", "n"), "leaves"), "leaf", "n", total)
+    marks = marked.groupBy("file", "row", "of").agg(F.collect_list(F.struct("line_no", "leaf")).alias("marks"))
+
+    # Only lines of common leaves are read again as tokens.
+    met = rows.join(marks.hint("shuffle_hash"), ["file", "row"]).select("file", "row", "of", F.split("text", "\n").alias("lines"), "marks")
+    read = F.transform("marks", lambda m: F.struct(m["line_no"].alias("line_no"), m["leaf"].alias("leaf"), _tokens(F.get("lines", m["line_no"])).alias("tokens")))
+    found = stored(met.select("file", "row", "of", F.inline(read)), "leaf-lines")
 
     same = found.groupBy("leaf", "tokens").agg(F.count(F.lit(1)).alias("times"))
     templates = same.groupBy("leaf").agg(F.max(F.struct("times", "tokens"))["tokens"].alias("template"), F.sum("times").alias("size"))
-    met = hot_lookup(found.drop("n"), stored(templates, "templates"), "leaf", "size", total)
+    met = hot_lookup(found, stored(templates, "templates"), "leaf", "size", total)
     agree = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same)) - LEADING
     met = met.where(agree >= AGREEMENT * (F.size("tokens") - LEADING)).select("file", "row", "of", "line_no", "leaf")
     each = met.groupBy("leaf", "of").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf")
