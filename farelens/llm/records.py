@@ -19,7 +19,7 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -30,10 +30,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm.tables import located, scratch, stored
+from farelens.llm.words import runs, span_hashes, text_bytes
 
 INDEX = "doc_id long, file string, place long, file_start long, at long, size long"
-#: Pieces of text whose ids a worker remembers.
-MEMORY = 1_000_000
+#: Words whose ids a worker remembers, and bytes of text that it encodes at once.
+MEMORY, RUN_BYTES = 2_000_000, 1 << 20
 #: A space before more white space or the end; such texts are not encoded word by word.
 RUN_OF_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -62,8 +63,8 @@ class Encoder:
     """A tokenizer that remembers the ids of words it has seen.
 
     Byte-level tokenizers never join text across the start of a space that stands between
-    two words, so a text may be encoded word by word. Texts with longer runs of white
-    space are encoded whole.
+    two words, so a text may be encoded word by word, each with the space before it. Texts
+    with longer runs of white space are encoded whole. Words are known by a 64-bit hash.
     """
 
     def __init__(self, tokenizer: str):
@@ -73,41 +74,48 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.starts = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > MEMORY:
+        self.keys, self.entries = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.ids, self.starts = np.empty(0, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of a column."""
+        data, at = text_bytes(column)
+        whole = np.array([bool(RUN_OF_SPACE.search(t or "")) for t in column.to_pylist()], bool)
+        for a, b in runs(at, RUN_BYTES):
+            yield from self._encode_run(data[at[a] : at[b]], at[a : b + 1] - at[a], whole[a:b])
+
+    def _encode_run(self, data: np.ndarray, at: np.ndarray, whole: np.ndarray) -> Iterator[np.ndarray]:
+        spaces = np.flatnonzero(data == 32)
+        spaces = spaces[~whole[np.searchsorted(at, spaces, side="right") - 1]]
+        starts = np.unique(np.concatenate([spaces, at[:-1][np.diff(at) > 0]]))
+        bounds = np.append(starts, len(data))
+        keys, first, back = np.unique(span_hashes(data, starts, bounds[1:]), return_index=True, return_inverse=True)
+        entry = self._entries(keys, lambda k: data[bounds[first[k]] : bounds[first[k] + 1]].tobytes().decode())[back]
+        size = self.starts[entry + 1] - self.starts[entry]
+        place = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(self.starts[entry] - place[:-1], size) + np.arange(place[-1])]
+        ends = place[np.searchsorted(starts, at)]
+        return (ids[a:b] for a, b in zip(ends[:-1], ends[1:]))
+
+    def _entries(self, keys: np.ndarray, word: Callable[[int], str]) -> np.ndarray:
+        """Where the ids of each of the sorted ``keys`` are kept; new words are encoded."""
+        if len(self.keys) > MEMORY:
             self.forget()
-        pieces = [self._pieces(t) for t in texts]
-        new = list(set().union(*pieces) - self.known.keys())
-        if new:
-            whole = [p[:-1] if p.endswith(" ") else " " + p for p in new]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.starts.append(self.starts[-1][-1] + np.cumsum([len(x) for x in found]))
-            self.ids.append(np.fromiter((i for x in found for i in x), np.uint32))
-            self.starts, self.ids = [np.concatenate(self.starts)], [np.concatenate(self.ids)]
-        starts, ids = self.starts[0], self.ids[0]
-        encoded = []
-        for text in pieces:
-            at = np.fromiter(map(self.known.__getitem__, text), np.int64, len(text))
-            size = starts[at + 1] - starts[at]
-            shift = np.repeat(starts[at] - np.cumsum(size) + size, size)
-            encoded.append(ids[shift + np.arange(len(shift))])
-        return encoded
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """Words that follow a space, without it; a piece that follows none ends with a space instead."""
-        if RUN_OF_SPACE.search(text):
-            return [text + " "]
-        pieces = text.split(" ")
-        if pieces[0]:
-            pieces[0] += " "
-        else:
-            del pieces[0]
-        return pieces
+        at = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[at] == keys
+        known &= at < len(self.keys)
+        new = np.flatnonzero(~known)
+        if len(new):
+            found = []
+            for k in range(0, len(new), 4096):
+                words = [word(i) for i in new[k : k + 4096]]
+                found += [np.array(e.ids, self.ids.dtype) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            entries = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(new))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(x) for x in found]))
+            self.ids = np.append(self.ids, np.concatenate(found))
+            self.keys, self.entries = np.insert(self.keys, at[new], keys[new]), np.insert(self.entries, at[new], entries)
+            at = np.searchsorted(self.keys, keys)
+        return self.entries[at] if len(keys) else np.empty(0, np.int64)
 
 
 @cache
@@ -130,15 +138,16 @@ def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer)
         kind = "<u2" if max(coder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+        end = np.array([end_id], kind).tobytes()
         store, root = _open(folder)
         store.create_dir(root, recursive=True)
         name, out, place, ids_before, at = f"{uuid.uuid4().hex}.{kind[1:]}", None, 0, 0, 0
         for batch in batches:
             out = out or store.open_output_stream(f"{root}/{name}")
-            for k in range(0, len(batch), 256):
-                part, rows = batch.slice(k, 256), []
-                for ids in coder.encode([t or "" for t in part["text"].to_pylist()]):
-                    record = frame(np.append(ids, end_id).astype(kind).tobytes())
+            for k in range(0, len(batch), 512):
+                part, rows = batch.slice(k, 512), []
+                for ids in coder.encode(part["text"]):
+                    record = frame(ids.astype(kind).tobytes() + end)
                     out.write(record)
                     rows.append((name, place, ids_before, at, len(record)))
                     place, ids_before, at = place + 1, ids_before + len(ids) + 1, at + len(record)

@@ -72,7 +72,7 @@ def count_below(rows: DataFrame, keys: list[int]) -> list[Probe]:
 
     found = rows.select("text_hash", "row_hash", "size").mapInArrow(histogram, "at long, size long, n long")
     below = np.zeros((len(keys) + 1, 2), np.int64)
-    for r in found.groupBy("at").agg(F.sum("size").alias("size"), F.sum("n").alias("n")).toLocalIterator():
+    for r in found.groupBy("at").agg(F.sum("size").alias("size"), F.sum("n").alias("n")).collect():
         below[r["at"]] = r["size"], r["n"]
     below = below.cumsum(axis=0)
     return [Probe(k, int(size), int(n)) for k, (size, n) in zip(keys, below)]

@@ -20,7 +20,8 @@ RUN_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[65:91] = _BYTE[97:123]
+_FOLDED = _BYTE.copy()
+_FOLDED[65:91] = _BYTE[97:123]
 _STEP = 0x9E3779B97F4A7C15
 _PLACE = _random.integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
@@ -59,6 +60,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE) -> np.ndarray:
+    """A hash of the bytes of each span; ``codes`` stand for the byte values."""
+    up, down = _powers(1 << int(len(data)).bit_length())
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * up[: len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and where each text's words start and the last end."""
     if not len(data):
@@ -70,10 +79,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     begin[1:] &= ~inside[:-1] | edge[1:-1]
     end[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
-    up, down = _powers(1 << int(len(data)).bit_length())
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, at)
+    return span_hashes(data, starts, ends, _FOLDED), np.searchsorted(starts, at)
 
 
 def shingle_sets(data: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
