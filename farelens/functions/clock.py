@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
+CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Day periods in display order, with the first hour of each; hours outside
 # [5, 22) and missing hours are Night.

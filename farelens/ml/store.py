@@ -41,12 +41,12 @@ class ArtifactStore:
     def committed(self, artifact: str) -> dict | None:
         """The marker of ``artifact`` if it was committed, else None."""
         try:
-            rows = self.spark.read.json(self._marker(artifact)).collect()
+            rows = self.spark.read.option("recursiveFileLookup", True).json(self._marker(artifact)).collect()
         except AnalysisException:
             return None
         if not rows:
             return None
-        return json.loads(rows[0]["manifest"])
+        return json.loads(min(r["manifest"] for r in rows))
 
     def new_location(self, artifact: str) -> str:
         return f"{self.base}/{artifact}/{uuid.uuid4().hex}"
@@ -54,12 +54,10 @@ class ArtifactStore:
     def commit(self, artifact: str, location: str, **facts) -> dict:
         manifest = {"location": location, "version": STORE_VERSION, **facts}
         marker = self.spark.createDataFrame([(json.dumps(manifest),)], "manifest string")
-        try:
-            marker.coalesce(1).write.mode("errorifexists").json(self._marker(artifact))
-        except AnalysisException:
-            # Another run committed the same artifact first; both are equivalent.
-            return self.committed(artifact) or manifest
-        return manifest
+        # Each run writes a marker of its own, so one that was cut short cannot hide the next.
+        marker.coalesce(1).write.json(f"{self._marker(artifact)}/{uuid.uuid4().hex}")
+        # Another run may have committed the same artifact first; both are equivalent.
+        return self.committed(artifact) or manifest
 
     def table(self, artifact: str, build, **facts) -> tuple[DataFrame, dict]:
         """Read a committed table, or build it with ``build(location) -> facts`` and commit."""

@@ -18,6 +18,7 @@ from farelens.plans.modelling import FareModels
 from farelens.plans.quoting import QUOTE_COLUMNS, checked_requests, model_scores, price_requests
 from farelens.sources.tables import REQUEST_SCHEMA
 from farelens.streaming.batchlog import BatchLog
+from farelens.streaming.source import stream_table
 
 QUOTES_SCHEMA = "request_id bigint, model_name string, valid boolean, predicted_price double, score double"
 
@@ -49,10 +50,7 @@ def run_quote_stream(spark: SparkSession, source_dir: str, file_glob: str, root:
             prepared.unpersist()
 
     stream = (
-        spark.readStream.schema(REQUEST_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
+        stream_table(spark, REQUEST_SCHEMA, source_dir, file_glob)
         .dropDuplicates(["request_id"])
     )
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/_checkpoint")
