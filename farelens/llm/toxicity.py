@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 LETTERS = 5
 #: The fit uses about this many confirmed and unlabelled texts, picked by a hash of their id.
 CONFIRMED, UNLABELLED, MODELS = 2400, 9600, 4
-#: A sequence is used if at least so many confirmed texts have it, so many times as often as others.
-LEAST_TEXTS, LEAST_LIFT = 4, 4.0
+#: A sequence is used if confirmed texts have it more often than others by so many standard errors.
+LEAST_ERRORS = 3.5
 STEPS, RATE, DECAY = 400, 0.5, 1e-4
 TOXIC_AT = 0.7
 
@@ -43,6 +43,12 @@ def sequences(word: str) -> list[str]:
     return [word[k : k + LETTERS] for k in range(max(1, len(word) - LETTERS + 1))]
 
 
+def excess(k: int, n: int, others: int, m: int) -> float:
+    """By how many standard errors ``k`` of ``n`` is a larger share than ``others`` of ``m``."""
+    share = (k + others + 1) / (n + m + 2)
+    return (k / n - others / m) / (share * (1 - share) * (1 / n + 1 / m)) ** 0.5
+
+
 def fit(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier under the non-negative risk.
 
@@ -77,7 +83,7 @@ def _train(prior: float):
         inside, outside = Counter(), Counter()
         for found, bad in zip(texts, toxic):
             (inside if bad else outside).update(found)
-        chosen = sorted(s for s, k in inside.items() if k >= LEAST_TEXTS and k / n >= LEAST_LIFT * (outside[s] + 0.5) / m)
+        chosen = sorted(s for s, k in inside.items() if excess(k, n, outside[s], m) >= LEAST_ERRORS)
         place = {s: k for k, s in enumerate(chosen)}
         x = np.zeros((len(texts), len(chosen)), np.float32)
         for row, found in zip(x, texts):
