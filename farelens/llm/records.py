@@ -15,6 +15,7 @@ first; repeated rows are written one by one.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import uuid
@@ -34,7 +35,7 @@ from farelens.llm.words import runs, span_hashes, text_bytes
 
 INDEX = "doc_id long, file string, place long, file_start long, at long, size long"
 #: Words whose ids a worker remembers, and bytes of text that it encodes at once.
-MEMORY, RUN_BYTES = 2_000_000, 1 << 20
+MEMORY, RUN_BYTES = 1_000_000, 1 << 18
 #: A space before more white space or the end; such texts are not encoded word by word.
 RUN_OF_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -120,6 +121,7 @@ class Encoder:
 
 @cache
 def encoder(tokenizer: str) -> Encoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     return Encoder(tokenizer)
 
 
@@ -163,8 +165,8 @@ def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
     return stored(ordered.mapInArrow(write, INDEX), "record-index")
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """``doc_id, file, place, file_start, ids`` of the records that ``index`` lists, checksums verified."""
+def record_reader(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches of an offset index into batches of the records they list."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
@@ -181,7 +183,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 ids = pa.ListArray.from_arrays(at, np.concatenate(found))
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in ("doc_id", "file", "place", "file_start")), ids], names=["doc_id", "file", "place", "file_start", "ids"])
 
-    return index.mapInArrow(read, "doc_id long, file string, place long, file_start long, ids array<long>")
+    return read
+
+
+def read_records(index: DataFrame, folder: str) -> DataFrame:
+    """``doc_id, file, place, file_start, ids`` of the records that ``index`` lists, checksums verified."""
+    return index.mapInArrow(record_reader(folder), "doc_id long, file string, place long, file_start long, ids array<long>")
 
 
 def file_starts(index: DataFrame) -> DataFrame:
@@ -196,14 +203,12 @@ def file_starts(index: DataFrame) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token records, read them back, and report place, length and checksum."""
-    import os
-
     folder = scratch(spark, "records")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     index = write_records(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer, 2, folder)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in record_reader(folder)(batches):
             at, ids = batch["ids"].offsets.to_numpy(), batch["ids"].values.to_numpy().astype("<u4")
             crc = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -211,6 +216,6 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
                 names=["doc_id", "file", "file_start", "n_tokens", "ids_crc32"],
             )
 
-    read = read_records(index, folder).mapInArrow(summarize, "doc_id long, file string, file_start long, n_tokens long, ids_crc32 long")
+    read = index.mapInArrow(summarize, "doc_id long, file string, file_start long, n_tokens long, ids_crc32 long")
     found = read.join(file_starts(index), "file")
     return found.select("doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids_crc32")
