@@ -131,6 +131,28 @@ def route_fare_summary(offers: DataFrame, airports: DataFrame) -> DataFrame:
     return airport_names(routes, airports)
 
 
+def carrier_route_share(offers: DataFrame) -> DataFrame:
+    """Per directed route and carrier: share of the offers, and mean fare relative to the route's.
+
+    Offers are first reduced to one row per carrier and route; the route's totals are
+    summed over those.
+    """
+    carriers = offers.dropna(subset=["from_airport", "to_airport", "airline"]).groupBy(
+        "from_airport", "to_airport", "airline"
+    ).agg(
+        F.count(F.lit(1)).alias("flights"), F.sum("price").alias("total"), F.count("price").alias("priced")
+    )
+    route = Window.partitionBy("from_airport", "to_airport")
+    mean = F.try_divide("total", "priced")
+    route_mean = F.try_divide(F.sum("total").over(route), F.sum("priced").over(route))
+    return carriers.select(
+        "from_airport", "to_airport", "airline", "flights",
+        (F.col("flights") / F.sum("flights").over(route)).alias("share"),
+        mean.alias("mean_price"),
+        F.try_divide(mean, route_mean).alias("relative_fare"),
+    )
+
+
 def market_dashboard(offers: DataFrame, processed: DataFrame, top_k: int = 10) -> DataFrame:
     """All dashboard panels as one long table (panel, group_key, value).
 

@@ -244,7 +244,11 @@ def histogram_from_bins(values: DataFrame, layout: DataFrame) -> DataFrame:
 
 def histogram(df: DataFrame, series: dict[str, str], bins: int = 50) -> DataFrame:
     """``bins`` equal-width bins between each series' min and max (empty bins included)."""
-    values = _series_long(df, series)
+    return equal_width_bins(_series_long(df, series), bins)
+
+
+def equal_width_bins(values: DataFrame, bins: int) -> DataFrame:
+    """:func:`histogram` of stacked ``values`` (series, x) without missing values."""
     st = values.groupBy("series").agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
     flat = F.col("mn") == F.col("mx")
     lo = F.when(flat, F.col("mn") - 0.5).otherwise(F.col("mn"))

@@ -147,6 +147,11 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.histogram(_processed(spark, data_dir), PRICE_SERIES, 50)
 
 
+def capped_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of log fare after capping at the outlier fences."""
+    return stats.histogram(_fenced(spark, data_dir), {"capped": "price_log_capped"}, 50).drop("series")
+
+
 def histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare and log fare histograms with an automatically chosen bin width."""
     return stats.histogram_auto(spark, _processed(spark, data_dir), PRICE_SERIES)
@@ -259,10 +264,7 @@ COLLINEAR_PAIRS_SQL = f"WITH {_DERIVED_CTE}, c AS (\n" + "\nUNION ALL ".join(
     for i, a in enumerate(COLLINEAR_COLUMNS) for b in COLLINEAR_COLUMNS[i + 1:]
 ) + ")\nSELECT * FROM c WHERE abs(r) > 0.8"
 
-PRICE_HISTOGRAM_SQL = f"""
-WITH {PROCESSED_CTE},
-v AS (SELECT 'price' AS series, price AS x FROM processed WHERE price IS NOT NULL
-      UNION ALL SELECT 'price_log', price_log FROM processed WHERE price_log IS NOT NULL),
+_BINS_SQL = """
 s AS (SELECT series, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY series),
 b AS (SELECT series, lo, (hi - lo) / 50 AS w, hi, i AS bin FROM s, range(1, 51) t(i)),
@@ -272,3 +274,14 @@ SELECT e.series, CAST(e.bin AS INTEGER) AS bin, e.bin_low, e.bin_high,
 FROM e LEFT JOIN v ON v.series = e.series AND v.x >= e.bin_low AND (v.x < e.bin_high OR (e.bin = 50 AND v.x <= e.hi))
 GROUP BY 1, 2, 3, 4
 """
+
+PRICE_HISTOGRAM_SQL = f"""
+WITH {PROCESSED_CTE},
+v AS (SELECT 'price' AS series, price AS x FROM processed WHERE price IS NOT NULL
+      UNION ALL SELECT 'price_log', price_log FROM processed WHERE price_log IS NOT NULL),{_BINS_SQL}"""
+
+CAPPED_PRICE_HISTOGRAM_SQL = f"""
+SELECT bin, bin_low, bin_high, count FROM (
+WITH {_DERIVED_CTE},
+v AS (SELECT 'capped' AS series, price_log_capped AS x FROM derived WHERE price_log_capped IS NOT NULL),{_BINS_SQL})
+"""

@@ -165,6 +165,22 @@ FROM r LEFT JOIN airports a ON a.code = r.from_airport LEFT JOIN airports b ON b
 """
 
 
+def carrier_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's share of a route's offers and its mean fare relative to the route's."""
+    return market.carrier_route_share(Catalog(spark, data_dir).offers())
+
+
+CARRIER_ROUTE_SHARE_SQL = f"""
+WITH {OFFERS_CTE},
+known AS (SELECT * FROM offers WHERE from_airport IS NOT NULL AND to_airport IS NOT NULL AND airline IS NOT NULL),
+routes AS (SELECT from_airport, to_airport, count(*) AS n, avg(price) AS mean FROM known GROUP BY ALL)
+SELECT k.from_airport, k.to_airport, k.airline, count(*) AS flights, count(*) / any_value(r.n) AS share,
+       avg(k.price) AS mean_price, avg(k.price) / nullif(any_value(r.mean), 0) AS relative_fare
+FROM known k JOIN routes r ON k.from_airport = r.from_airport AND k.to_airport = r.to_airport
+GROUP BY 1, 2, 3
+"""
+
+
 def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard: write the panels table and the ten-row preview, return the panels."""
     offers = Catalog(spark, data_dir).offers()

@@ -81,11 +81,12 @@ class FareModels:
             self._loaded[key] = make()
         return self._loaded[key]
 
+    def fit_preprocessing(self) -> PipelineModel:
+        return self.layout().pipeline().fit(train_rows(self.complete(self.source())))
+
     def preprocessing(self) -> PipelineModel:
         """Bucketing, scaling and encoding fitted once on the complete training rows."""
-        return self._memo("preprocessing", lambda: self.store.pipeline(
-            "preprocessing", lambda: self.layout().pipeline().fit(train_rows(self.complete(self.source())))
-        )[0])
+        return self._memo("preprocessing", lambda: self.store.pipeline("preprocessing", self.fit_preprocessing)[0])
 
     def prepared(self) -> DataFrame:
         """flight_id, split, price_log and the feature vector of every complete row (stored)."""
@@ -114,12 +115,13 @@ class FareModels:
         return {k: self.prepared_facts[k] for k in ("rows", "rows_left_out", "test_rows")}
 
     # ------------------------------------------------------------------ models
+    def fit_regressor(self, name: str):
+        return make_regressor(name, self.rounds, tree_memory_budget(self.spark)).fit(train_rows(self.prepared()))
+
     def model(self, name: str) -> PipelineModel:
         """Preprocessing plus the fitted regressor ``name``, stored together."""
         def fit() -> PipelineModel:
-            train = train_rows(self.prepared())
-            regressor = make_regressor(name, self.rounds, tree_memory_budget(self.spark)).fit(train)
-            return PipelineModel(stages=list(self.preprocessing().stages) + [regressor])
+            return PipelineModel(stages=[*self.preprocessing().stages, self.fit_regressor(name)])
 
         return self._memo(f"model_{name}", lambda: self.store.pipeline(f"model_{name}", fit)[0])
 
@@ -203,13 +205,14 @@ boosting_light = _test_predictions("boosting_light")
 def train_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the app's three models on the core features; report r2, mae, rmse, accuracy.
 
-    Also stores the processed table with its split and the test rows.
+    Also stores the processed table with its split, the test rows, and how many rows were left out.
     """
     fm = _models(spark, data_dir)
     store = fm.store
     counts = fm.row_counts()
     log.info("training rows: %(rows)d offers, %(rows_left_out)d left out for a missing label or "
              "feature, %(test_rows)d scorable test rows", counts)
+    store.table("row_counts", lambda loc: spark.createDataFrame([counts]).write.parquet(loc))
     store.table("processed", lambda loc: fm.source().write.parquet(loc))
     store.table("test_rows", lambda loc: test_rows(fm.prepared()).write.parquet(loc))
     board = fm.leaderboard(APP_MODELS)
@@ -245,7 +248,7 @@ def score_checks(spark: SparkSession, data_dir: str, threshold: float = SUSPICIO
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore the holdout with each trained app model; write the per-row report and its leaderboard."""
+    """Rescore the holdout with each trained app model; write the per-row report and the leaderboard of all models."""
     fm = _models(spark, data_dir)
     tests = test_rows(fm.prepared())
     report = None
@@ -262,9 +265,19 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = workspace.fresh(spark, data_dir, "evaluation")
     report.write.parquet(f"{out}/report")
-    written = spark.read.parquet(f"{out}/report")
-    holdout_metrics(written, label="actual_log").select(*METRIC_COLUMNS).write.parquet(f"{out}/leaderboard")
-    return written
+    fm.leaderboard().select(*METRIC_COLUMNS).write.parquet(f"{out}/leaderboard")
+    return spark.read.parquet(f"{out}/report")
+
+
+def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of each app model's log residuals on the holdout."""
+    fm = _models(spark, data_dir)
+    fm.fit_all(APP_MODELS)
+    residuals = None
+    for name in APP_MODELS:
+        own = fm.test_predictions(name).select(F.col("model").alias("series"), (F.col(LABEL) - F.col(PREDICTION)).alias("x"))
+        residuals = own if residuals is None else residuals.unionByName(own)
+    return stats.equal_width_bins(residuals, 50).withColumnRenamed("series", "model")
 
 
 def batch_predict(spark: SparkSession, data_dir: str, model: str = "boosting_light") -> DataFrame:
@@ -301,10 +314,10 @@ def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the default model with its preprocessing, reload it in a fresh session, and score
+    """Fit the default model with its preprocessing, store it, reload it in a fresh session, and score
     the test rows with both; the two prediction columns must agree on every row."""
     fm = _models(spark, data_dir)
-    saved = fm.model("boosting_light")
+    saved = PipelineModel(stages=[*fm.fit_preprocessing().stages, fm.fit_regressor("boosting_light")])
     location = workspace.fresh(spark, data_dir, "roundtrip")
     saved.write().save(location)
     fresh_session = spark.newSession()

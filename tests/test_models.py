@@ -56,3 +56,9 @@ def test_importances_sum_to_one(spark, sf0001):
     top = modelling.feature_importance(spark, sf0001).collect()
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     assert all(a.importance >= b.importance for a, b in zip(top, top[1:]))
+
+
+def test_residual_bins_hold_every_scored_row(spark, sf0001):
+    scored = modelling.FareModels(spark, sf0001).row_counts()["test_rows"]
+    bins = modelling.residual_histogram(spark, sf0001).groupBy("model").agg(F.sum("count").alias("n"), F.count("bin").alias("k")).collect()
+    assert len(bins) == 3 and all(r.n == scored and r.k == 50 for r in bins)

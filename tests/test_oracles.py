@@ -26,6 +26,7 @@ CASES = [
     (market.airline_cabin_price, market.AIRLINE_CABIN_PRICE_SQL),
     (market.top_airlines_by_price, market.TOP_AIRLINES_BY_PRICE_SQL),
     (market.route_fare_summary, market.ROUTE_FARE_SUMMARY_SQL),
+    (market.carrier_route_share, market.CARRIER_ROUTE_SHARE_SQL),
     (market.market_dashboard, market.MARKET_DASHBOARD_SQL),
     (market.similar_flights, market.SIMILAR_FLIGHTS_SQL),
     (exploration.processed_flights_build, exploration.PROCESSED_FLIGHTS_BUILD_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (exploration.pair_correlation, exploration.PAIR_CORRELATION_SQL),
     (exploration.target_correlations, exploration.TARGET_CORRELATIONS_SQL),
     (exploration.collinear_pairs, exploration.COLLINEAR_PAIRS_SQL),
+    (exploration.capped_price_histogram, exploration.CAPPED_PRICE_HISTOGRAM_SQL),
     (exploration.price_histogram, exploration.PRICE_HISTOGRAM_SQL),
     (requests.airport_code_from_label, requests.AIRPORT_CODE_FROM_LABEL_SQL),
     (requests.duration_mismatch, requests.DURATION_MISMATCH_SQL),
