@@ -59,7 +59,9 @@ class FareModels:
                 derived = processed
             else:
                 fences = stats.iqr_fences(self.spark, processed) if "price_log_capped" in self.columns else None
-                derived = feats.route_frequency(feats.add_exploration_columns(processed, fences))
+                derived = feats.add_exploration_columns(processed, fences)
+                if "route_frequency" in self.columns:
+                    derived = feats.route_frequency(derived)
             self._source = with_split(derived)
         return self._source
 
@@ -306,6 +308,27 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.select("flight_id", "split", vector_to_array("features").alias("features"))
 
 
+def linear_tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature arrays that linear and tree models take, for every training-ready offer.
+
+    Linear models get scaled numerics and leave out the first cabin and periods, which the
+    intercept stands for; trees get every category and the numerics as stored.
+    """
+    fm = _models(spark, data_dir)
+    layout = fm.layout()
+    rows = fm.preprocessing().transform(fm.complete(fm.source()))
+    bucketed = [vector_to_array(f"{layout.bucket_col(c)}_oh") for c in layout.bucketed]
+    plain = [vector_to_array(f"{c}_oh") for c in layout.categorical]
+    without_first = [F.slice(a, F.lit(2), F.greatest(F.size(a) - 1, F.lit(0))) for a in plain]
+    scaled = F.array(*[F.col(layout.scaled_col(c)) for c in layout.numeric])
+    stored = F.array(*[F.col(c).cast("double") for c in layout.numeric])
+    return rows.select(
+        "flight_id", "split",
+        F.concat(scaled, *without_first, *bucketed).alias("linear_features"),
+        F.concat(*bucketed, *plain, stored).alias("tree_features"),
+    )
+
+
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name of every slot of the assembled feature vector."""
     fm = _models(spark, data_dir)
@@ -499,7 +522,7 @@ def _one_hot_list_sql(block: int, value: str) -> str:
             f"lambda k: CASE WHEN {value} = k THEN 1.0 ELSE 0.0 END)")
 
 
-ASSEMBLE_FEATURES_SQL = "WITH " + _processed_split_sql() + """,
+_ENCODED_SQL = "WITH " + _processed_split_sql() + """,
 b AS (SELECT *,
         CASE WHEN airline IN """ + _vocab_sql("airline") + """ THEN airline ELSE 'OTHER' END AS airline_b,
         CASE WHEN from_airport IN """ + _vocab_sql("from_airport") + """ THEN from_airport ELSE 'OTHER' END AS from_b,
@@ -515,6 +538,9 @@ cats AS (
 m AS (SELECT avg(stops) AS ms, coalesce(nullif(stddev_pop(stops), 0), 1) AS ss,
              avg(duration_minutes) AS md, coalesce(nullif(stddev_pop(duration_minutes), 0), 1) AS sd,
              avg(available_seats) AS ma, coalesce(nullif(stddev_pop(available_seats), 0), 1) AS sa FROM fit)
+"""
+
+ASSEMBLE_FEATURES_SQL = _ENCODED_SQL + """
 SELECT flight_id, split,
   list_concat(
     [(stops - ms) / ss, (duration_minutes - md) / sd, (available_seats - ma) / sa],
@@ -527,3 +553,15 @@ SELECT flight_id, split,
   )::DOUBLE[] AS features
 FROM b, m
 """
+
+_BUCKET_BLOCKS = [_one_hot_list_sql(1, "airline_b"), _one_hot_list_sql(2, "from_b"), _one_hot_list_sql(3, "to_b")]
+_PLAIN_BLOCKS = [_one_hot_list_sql(4, "cabin"), _one_hot_list_sql(5, "departure_period"), _one_hot_list_sql(6, "arrival_period")]
+
+LINEAR_TREE_FEATURES_SQL = _ENCODED_SQL + f"""
+SELECT flight_id, split,
+  list_concat([(stops - ms) / ss, (duration_minutes - md) / sd, (available_seats - ma) / sa],
+              {", ".join(f"({b})[2:]" for b in _PLAIN_BLOCKS)}, {", ".join(_BUCKET_BLOCKS)})::DOUBLE[] AS linear_features,
+  list_concat({", ".join(_BUCKET_BLOCKS + _PLAIN_BLOCKS)},
+              [stops, duration_minutes, available_seats]::DOUBLE[])::DOUBLE[] AS tree_features
+FROM b, m
+"""

@@ -55,6 +55,7 @@ CASES = [
     (modelling.one_hot_drop_first, modelling.ONE_HOT_DROP_FIRST_SQL),
     (modelling.feature_names, modelling.FEATURE_NAMES_SQL),
     (modelling.assemble_features, modelling.ASSEMBLE_FEATURES_SQL),
+    (modelling.linear_tree_features, modelling.LINEAR_TREE_FEATURES_SQL),
     (baselines.holdout_metrics_job, baselines.HOLDOUT_METRICS_SQL),
     (baselines.predicted_vs_actual, baselines.PREDICTED_VS_ACTUAL_SQL),
     (baselines.residuals, baselines.RESIDUALS_SQL),
