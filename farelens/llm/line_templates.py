@@ -1,10 +1,15 @@
 """Removal of recurring lines with a log-template tree.
 
 Every line is sorted into a tree of fixed depth: by its number of tokens, then by its
-leading tokens, with numbers generalised. The most common line of a leaf is its template.
-A line belongs to the template when enough of its other tokens agree with it in place, so
-names, dates and changed words do not hide a notice that many documents carry. Templates
-that recur in enough different texts are dropped wherever they stand.
+leading tokens, with numbers generalised. A leaf has as many templates as its lines need:
+the line that most texts carry is the first, the lines that agree with it in enough of their
+other tokens are its group, and the rest is grouped the same way until nothing is left that
+could recur. So names, dates and changed words do not hide a notice that many documents
+carry, nor does one notice hide another. Groups that recur in enough different texts are
+dropped wherever they stand.
+
+Lines that agree enough share all tokens of at least one list of places, so only lines that
+share one are compared, and all templates that no stronger line can claim are settled at once.
 
 Copies of a whole text count once, so a text does not lose its lines for being copied.
 Counts combine before each shuffle, and common leaves are looked up by broadcast.
@@ -15,6 +20,9 @@ stay; a null text is empty and has no lines; repeated rows are treated alike.
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +34,8 @@ LEAST_TOKENS = 5
 LEAST_TEXTS = 10
 #: Share of the tokens after the leading ones that must agree with the template.
 AGREEMENT = 0.6
+#: Up to so many tokens after the leading ones, every choice of enough places is a list of its own.
+ALL_CHOICES = 7
 
 
 def _tokens(line: Column) -> Column:
@@ -33,35 +43,78 @@ def _tokens(line: Column) -> Column:
     return F.split(F.regexp_replace(F.trim(line), "[0-9]+", "0"), " +")
 
 
-def _leaf(tokens: Column) -> Column:
-    """The tree's leaf for a line; none for a short one."""
-    return F.when(F.size(tokens) >= LEAST_TOKENS, F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING)))
+def _marks(tokens: Column) -> Column:
+    """A line's size, its leaf of the tree and its identity; none for a short one."""
+    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING))
+    return F.when(F.size(tokens) >= LEAST_TOKENS, F.struct(F.size(tokens).alias("size"), leaf.alias("leaf"), F.xxhash64(tokens).alias("line")))
+
+
+def _keys(leaf: Column, tokens: Column) -> Column:
+    """One key for each list of places; two lines that agree enough have one in common."""
+    rest = F.size(tokens) - LEADING
+    parts = rest - F.ceil(AGREEMENT * rest) + 1
+    blocks = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda k: F.sequence(F.floor(k * rest / parts), F.floor((k + 1) * rest / parts) - 1))
+    choices = [[list(c) for c in combinations(range(n), ceil(AGREEMENT * n))] for n in range(LEAST_TOKENS - LEADING, ALL_CHOICES + 1)]
+    chosen = F.get(F.lit(choices).cast("array<array<array<long>>>"), rest - (LEAST_TOKENS - LEADING))
+    places = F.when(rest <= ALL_CHOICES, chosen).otherwise(blocks)
+    return F.transform(places, lambda p: F.xxhash64(leaf, p, F.transform(p, lambda k: F.get(tokens, (k + LEADING).cast("int")))))
+
+
+def _templates(rows: DataFrame, same: DataFrame, least_texts: int) -> DataFrame:
+    """``line, template, n`` of each different line; a line that agrees with no other is its own template."""
+    leaves = stored(same.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1"), "shared-leaves")
+    shared = hot_lookup(same, leaves, "leaf", "lines", same.count())
+    marks = shared.groupBy("at.file", "at.row").agg(F.collect_list(F.struct("at.line_no", "leaf", "line", "texts")).alias("marks"))
+    met = rows.join(marks.hint("shuffle_hash"), ["file", "row"]).select(F.split("text", "\n").alias("lines"), "marks")
+    read = F.transform("marks", lambda m: F.struct(m["leaf"].alias("leaf"), m["line"].alias("line"), m["texts"].alias("texts"), _tokens(F.get("lines", m["line_no"])).alias("tokens")))
+    known = stored(met.select(F.inline(read)), "shared-lines")
+
+    keys = stored(known.select("line", "texts", F.size("tokens").alias("size"), F.explode(_keys(F.col("leaf"), F.col("tokens"))).alias("key")), "keys")
+    met = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("texts").alias("all_texts")).where("n > 1"), "met-keys")
+    total = keys.count()
+    keys = hot_lookup(keys, met, "key", "n", total)
+    # Only a line with enough texts around it can be the template of a recurring group.
+    around = keys.groupBy("line", "texts", "size").agg(F.sum(F.col("all_texts") - F.col("texts")).alias("others"))
+    around = around.select("line", (F.col("texts") + F.col("others") >= least_texts).alias("leads"))
+    keys = stored(keys.select("key", "line", "texts").join(around, "line"), "open-keys")
+
+    done = same.select("line", F.col("line").alias("template")).limit(0)
+    while True:
+        left = keys.join(done, "line", "left_anti")
+        first = F.max(F.when(F.col("leads"), F.struct("texts", "line")))["line"]
+        leads = stored(left.groupBy("key").agg(first.alias("lead"), F.count(F.lit(1)).alias("n")).where("lead IS NOT NULL"), "leads")
+        pairs = stored(hot_lookup(left, leads, "key", "n", total).select("line", "lead").distinct(), "pairs")
+        n_pairs = pairs.count()
+        if not n_pairs:
+            break
+        settled = pairs.groupBy("line").agg(F.min(F.col("line") == F.col("lead")).alias("first")).where("first").select(F.col("line").alias("lead"))
+        sizes = pairs.groupBy("lead").agg(F.count(F.lit(1)).alias("n"))
+        settled = settled.join(sizes, "lead").join(known.select(F.col("line").alias("lead"), F.col("tokens").alias("template")), "lead")
+        near = hot_lookup(pairs, stored(settled, "settled"), "lead", "n", n_pairs).join(known.select("line", "tokens"), "line")
+        agree = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same)) - LEADING
+        near = near.where(agree >= AGREEMENT * (F.size("tokens") - LEADING))
+        done = done.unionByName(stored(near.groupBy("line").agg(F.min("lead").alias("template")), "grouped"))
+    return same.join(done, "line", "left").select("line", F.coalesce("template", "line").alias("template"), "n")
 
 
 def recurring_lines(rows: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """``file, row, line_no`` of each line whose template recurs in ``least_texts`` texts."""
-    leaves = F.transform(F.split("text", "\n"), lambda line: _leaf(_tokens(line)))
-    lines = rows.where("text != ''").select("file", "row", F.xxhash64("text").alias("of"), F.posexplode(leaves).alias("line_no", "leaf"))
-    lines = stored(lines.where("leaf IS NOT NULL"), "lines")
-    texts = lines.groupBy("leaf", "of").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf")
+    marks = F.transform(F.transform(F.split("text", "\n"), _tokens), _marks)
+    lines = rows.where("text != ''").select("file", "row", F.xxhash64("text").alias("of"), F.posexplode(marks).alias("line_no", "mark"))
+    lines = stored(lines.where("mark IS NOT NULL").select("file", "row", "of", "line_no", "mark.*"), "lines")
+    texts = lines.groupBy("leaf", "size", "of").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf", "size")
     common = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n")).where(F.col("texts") >= least_texts)
     total = lines.count()
-    marked = hot_lookup(lines, stored(common.select("leaf", "n"), "leaves"), "leaf", "n", total)
-    marks = marked.groupBy("file", "row", "of").agg(F.collect_list(F.struct("line_no", "leaf")).alias("marks"))
-
-    # Only lines of common leaves are read again as tokens.
-    met = rows.join(marks.hint("shuffle_hash"), ["file", "row"]).select("file", "row", "of", F.split("text", "\n").alias("lines"), "marks")
-    read = F.transform("marks", lambda m: F.struct(m["line_no"].alias("line_no"), m["leaf"].alias("leaf"), _tokens(F.get("lines", m["line_no"])).alias("tokens")))
-    found = stored(met.select("file", "row", "of", F.inline(read)), "leaf-lines")
-
-    same = found.groupBy("leaf", "tokens").agg(F.count(F.lit(1)).alias("times"))
-    templates = same.groupBy("leaf").agg(F.max(F.struct("times", "tokens"))["tokens"].alias("template"), F.sum("times").alias("size"))
-    met = hot_lookup(found, stored(templates, "templates"), "leaf", "size", total)
-    agree = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same)) - LEADING
-    met = met.where(agree >= AGREEMENT * (F.size("tokens") - LEADING)).select("file", "row", "of", "line_no", "leaf")
-    each = met.groupBy("leaf", "of").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf")
-    recurring = each.agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("size")).where(F.col("texts") >= least_texts)
-    return hot_lookup(met, stored(recurring, "recurring"), "leaf", "size", total).select("file", "row", "line_no")
+    found = stored(hot_lookup(lines, stored(common.select("leaf", "n"), "leaves"), "leaf", "n", total).drop("n"), "leaf-lines")
+
+    # Only one place of each different line in a common leaf is read again as tokens.
+    same = found.groupBy("leaf", "line", "of").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("file", "row", "line_no")).alias("at"))
+    same = same.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"), F.min("at").alias("at"))
+    templates = stored(_templates(rows, stored(same, "different-lines"), least_texts), "templates")
+    met = hot_lookup(found, templates, "line", "n", total).drop("n")
+    each = met.groupBy("template", "size", "of").agg(F.count(F.lit(1)).alias("n")).groupBy("template", "size")
+    recurring = each.agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n")).where(F.col("texts") >= least_texts)
+    return hot_lookup(met, stored(recurring.select("template", "n"), "recurring"), "template", "n", total).select("file", "row", "line_no")
 
 
 def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:

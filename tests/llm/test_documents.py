@@ -114,6 +114,19 @@ def test_recurring_lines_are_dropped_with_changed_fields(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {**dict(enumerate(own)), 99: ""}
 
 
+def test_each_notice_of_a_leaf_is_dropped(spark):
+    """The notices begin alike and are as long; one text repeats a line of its own more often than any notice."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    own = [" ".join(words(k, 9)).translate(letters) for k in range(45)]
+    notices = ["Licensed under the Apache License, Version 2.0.", "Licensed under the Mozilla Public License 2.0."]
+    rows = [(k, f"{t}\n{notices[k % 3 == 0]}", "a", "x") for k, t in enumerate(own[:40])]
+    rows += [(40, "\n".join(["Licensed under the terms told below here"] * 60), "a", "x")]
+    varied = "Licensed under the rules of group {} by its owner {} for any use at all".format
+    rows += [(50 + k, varied(*own[k].split()[:2]), "a", "x") for k in range(12)]
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {**dict(enumerate(own[:40])), 40: rows[40][1], **{50 + k: "" for k in range(12)}}
+
+
 def test_passages_are_found_with_edits():
     item = " ".join(words(1, 40))
     changed = item.replace(item[50:53], "#", 1).upper()
