@@ -6,7 +6,7 @@ the line that most texts carry is the first, the lines that agree with it in eno
 other tokens are its group, and the rest is grouped the same way until nothing is left that
 could recur. So names, dates and changed words do not hide a notice that many documents
 carry, nor does one notice hide another. Groups that recur in enough different texts are
-dropped wherever they stand.
+dropped wherever they stand: many texts for a short line, two for a long passage.
 
 Lines that agree enough share all tokens of at least one list of places, so only lines that
 share one are compared, and all templates that no stronger line can claim are settled at once.
@@ -30,8 +30,10 @@ from farelens.llm.tables import hot_lookup, located, stored
 
 LEADING = 3
 LEAST_TOKENS = 5
-#: Different texts in which a template must occur to be dropped.
-LEAST_TEXTS = 10
+#: Different texts in which a template of at most ``SHORT`` tokens must occur to be dropped.
+LEAST_TEXTS, SHORT = 10, 10
+#: A passage of so many tokens is no coincidence: two texts are enough.
+LONG = 51
 #: Share of the tokens after the leading ones that must agree with the template.
 AGREEMENT = 0.6
 #: Up to so many tokens after the leading ones, every choice of enough places is a list of its own.
@@ -43,6 +45,12 @@ def _tokens(line: Column) -> Column:
     return F.split(F.regexp_replace(F.trim(line), "[0-9]+", "0"), " +")
 
 
+def _needed(size: Column, least_texts: int) -> Column:
+    """Different texts in which a line of ``size`` tokens must occur: fewer, the longer it is."""
+    falling = F.ceil(least_texts - (least_texts - 2) * (size - SHORT) / (LONG - SHORT))
+    return F.least(F.lit(least_texts), F.greatest(F.lit(2), falling))
+
+
 def _marks(tokens: Column) -> Column:
     """A line's size, its leaf of the tree and its identity; none for a short one."""
     leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING))
@@ -75,7 +83,7 @@ def _templates(rows: DataFrame, same: DataFrame, least_texts: int) -> DataFrame:
     keys = hot_lookup(keys, met, "key", "n", total)
     # Only a line with enough texts around it can be the template of a recurring group.
     around = keys.groupBy("line", "texts", "size").agg(F.sum(F.col("all_texts") - F.col("texts")).alias("others"))
-    around = around.select("line", (F.col("texts") + F.col("others") >= least_texts).alias("leads"))
+    around = around.select("line", (F.col("texts") + F.col("others") >= _needed(F.col("size"), least_texts)).alias("leads"))
     keys = stored(keys.select("key", "line", "texts").join(around, "line"), "open-keys")
 
     done = same.select("line", F.col("line").alias("template")).limit(0)
@@ -98,12 +106,12 @@ def _templates(rows: DataFrame, same: DataFrame, least_texts: int) -> DataFrame:
 
 
 def recurring_lines(rows: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """``file, row, line_no`` of each line whose template recurs in ``least_texts`` texts."""
+    """``file, row, line_no`` of each line whose template recurs: in ``least_texts`` texts if short, in two if long."""
     marks = F.transform(F.transform(F.split("text", "\n"), _tokens), _marks)
     lines = rows.where("text != ''").select("file", "row", F.xxhash64("text").alias("of"), F.posexplode(marks).alias("line_no", "mark"))
     lines = stored(lines.where("mark IS NOT NULL").select("file", "row", "of", "line_no", "mark.*"), "lines")
     texts = lines.groupBy("leaf", "size", "of").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf", "size")
-    common = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n")).where(F.col("texts") >= least_texts)
+    common = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n")).where(F.col("texts") >= _needed(F.col("size"), least_texts))
     total = lines.count()
     found = stored(hot_lookup(lines, stored(common.select("leaf", "n"), "leaves"), "leaf", "n", total).drop("n"), "leaf-lines")
 
@@ -113,7 +121,7 @@ def recurring_lines(rows: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
     templates = stored(_templates(rows, stored(same, "different-lines"), least_texts), "templates")
     met = hot_lookup(found, templates, "line", "n", total).drop("n")
     each = met.groupBy("template", "size", "of").agg(F.count(F.lit(1)).alias("n")).groupBy("template", "size")
-    recurring = each.agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n")).where(F.col("texts") >= least_texts)
+    recurring = each.agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n")).where(F.col("texts") >= _needed(F.col("size"), least_texts))
     return hot_lookup(met, stored(recurring.select("template", "n"), "recurring"), "template", "n", total).select("file", "row", "line_no")
 
 

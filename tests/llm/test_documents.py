@@ -127,6 +127,15 @@ def test_each_notice_of_a_leaf_is_dropped(spark):
     assert got == {**dict(enumerate(own[:40])), 40: rows[40][1], **{50 + k: "" for k in range(12)}}
 
 
+def test_long_passages_need_fewer_texts(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    own = [" ".join(words(k, 9)).translate(letters) for k in range(6)]
+    long, short = (" ".join(words(k, n)).translate(letters) for k, n in ((50, 51), (51, 9)))
+    rows = [(k, f"{t}\n{long if k < 2 else short}", "a", "x") for k, t in enumerate(own)]
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {k: own[k] if k < 2 else t for k, t, *_ in rows}
+
+
 def test_passages_are_found_with_edits():
     item = " ".join(words(1, 40))
     changed = item.replace(item[50:53], "#", 1).upper()
