@@ -183,8 +183,6 @@ def main_text(page: str, slots: list[str], fixed: list[int]) -> str:
     found = [b for b in blocks(page) if not b[2]]
     if any(b[3] for b in found):
         found = [b for b in found if b[3]]
-    elif any(b[0] in slots for b in found):
-        found = [b for b in found if b[0].startswith(tuple(slots))]
     return "\n".join(text for place, text, _, _ in found if not fixed or text_key(place, text) not in fixed)
 
 

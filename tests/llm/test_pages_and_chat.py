@@ -22,6 +22,14 @@ def test_template_text_is_left_out(spark):
     assert {r["page_id"]: r["text"] for r in got} == {**{k: f"Story {'abc' * (k + 1)} is told" for k in range(10)}, 99: ""}
 
 
+def test_short_and_rare_parts_are_kept(spark):
+    page = "<body><div class=lead>Lead {0}</div><div class=text><p>{1} {0}</p></div>{2}</body>".format
+    rows = [(k, "http://a.example/x", page(k, "long story " * 20, f"<div class=more>More {k}</div>" if k < 3 else "")) for k in range(10)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    story = "long story " * 20
+    assert {r["page_id"]: r["text"] for r in got} == {k: f"Lead {k}\n{story} {k}".replace("  ", " ") + (f"\nMore {k}" if k < 3 else "") for k in range(10)}
+
+
 def test_conversations_round_trip(spark):
     controls = "".join(f"<{c} [{c} <\\{c} <\\\\{c}" for c in CONTROL_ENDS)
     rows = [(1, 0, "user", controls), (1, 1, "assistant", "é" + controls), (2, 1, "a\n\\nb", None), (2, None, None, "x"), (None, 0, "user", "")]
