@@ -1,16 +1,15 @@
 """Main text of web pages by template deduction.
 
-Pages of one host share a template. A first pass notes the places of each page: the
-containers that text can stand in, named by their path, and the texts that stand there.
-Places and texts that occur equally often on the same pages have the same occurrence
-vector, which shows as the same checksum over pages and counts; they form a class. The
-classes found on most pages of a host are its template, nested by path. What differs
-between pages fills the template's slots.
-
-The slots that hold the article are then read from every page. Containers that say what
-they are (menus, headers, footers, forms, adverts, notices, comments) are left out, as are
-texts that the template itself repeats on nearly all pages. Pages of hosts with too few
-pages for a template go by the containers alone.
+Pages of one host share a template. A first pass notes the texts that stand on each page,
+with their place: the path of the containers around them. Texts that occur equally often on
+the same pages have the same occurrence vector, which shows as the same checksum over pages
+and counts; they form a class. The classes found on most pages of a host are its template.
+Pages with the same content count once, so an article is no template for being copied.
+
+The article is then read from every page. If the page marks it as such, all of it is the main
+text. Otherwise everything is, except for containers that say what they are (menus, headers,
+footers, forms, adverts, notices, comments) and the texts of the template. Pages of hosts with
+too few pages for a template go by the containers alone.
 
 Only counts are gathered by host, so a host of any size is no burden to one task.
 
@@ -20,6 +19,7 @@ its container; a page without an article gives the text outside left-out contain
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -34,8 +34,6 @@ from farelens.llm.tables import hot_lookup, stored
 
 #: A template needs so many pages, and its parts occur on this share of them.
 LEAST_PAGES, MOST_OF_PAGES = 8, 0.8
-#: A slot holds the article if it has this share of the text of the host's largest slot.
-LEAST_SHARE = 0.2
 
 #: Elements without content of their own.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -139,50 +137,42 @@ def text_key(place: str, text: str) -> int:
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each place and each text at a place occurs on a page."""
+    """How often each text outside the article occurs on a page; without a key, the page itself."""
     for batch in batches:
         rows = []
-        for host, url, page in zip(*(batch[c].to_pylist() for c in ("host", "url", "html"))):
-            size, times = Counter(), Counter({("", None): 1})
-            for place, text, left_out, _ in blocks(page or ""):
-                if not left_out:
-                    size[place, None] += len(text)
-                    times.update([(place, None), (place, text_key(place, text))])
-            of = text_key(url or "", page or "")
-            rows += [(host, of, place, key, n, size[place, key]) for (place, key), n in times.items()]
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        for host, page in zip(*(batch[c].to_pylist() for c in ("host", "html"))):
+            found = [b for b in blocks(page or "") if not b[2]]
+            content = "\n".join(f"{place}\n{text}" for place, text, _, _ in found).encode("utf-8", "surrogatepass")
+            of = int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "big", signed=True)
+            times = Counter(text_key(place, text) for place, text, _, article in found if not article)
+            rows += [(host, of, None, 1), *((host, of, key, n) for key, n in times.items())]
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
         columns = zip(*rows) if rows else [[]] * len(kinds)
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "place", "key", "times", "chars"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "key", "times"])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """For each host: ``pages``, and of its template the ``slots`` of the article and the ``fixed`` texts.
+    """For each host: ``host_rows``, and the keys of the texts that belong to its template as ``fixed``.
 
-    ``pages`` has ``host``, ``url`` and ``html``. ``fixed`` holds the keys of texts that belong to
-    the template itself.
+    ``pages`` has ``host`` and ``html``.
     """
-    seen = pages.select("host", "url", "html").mapInArrow(_parts, "host string, page long, place string, key long, times long, chars long")
+    seen = pages.select("host", "html").mapInArrow(_parts, "host string, page long, key long, times long")
+    seen = seen.groupBy("host", "key", "page", "times").agg(F.count(F.lit(1)).alias("copies"))
     vector = F.bit_xor(F.xxhash64("page", "times")).alias("vector")
-    parts = seen.groupBy("host", "place", "key").agg(vector, F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"))
-    parts = stored(parts, "page-parts")
-    hosts = parts.where("place = '' AND key IS NULL").select("host", F.col("pages").alias("host_pages"))
-    common = parts.where("pages > 1 AND place != ''").join(hosts, "host")
+    parts = stored(seen.groupBy("host", "key").agg(vector, F.count(F.lit(1)).alias("pages"), F.sum("copies").alias("copies")), "page-parts")
+    hosts = parts.where("key IS NULL").select("host", F.col("pages").alias("host_pages"), F.col("copies").alias("host_rows"))
+    common = parts.where("pages > 1 AND key IS NOT NULL").join(hosts, "host")
     common = common.where((F.col("host_pages") >= LEAST_PAGES) & (F.col("pages") >= MOST_OF_PAGES * F.col("host_pages")))
-    classes = common.groupBy("host", "vector", "pages").agg(
-        F.collect_list(F.when(F.col("key").isNull(), F.struct("place", "chars"))).alias("places"), F.collect_list("key").alias("texts")
-    )
-    template = classes.groupBy("host").agg(F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("texts")).alias("fixed"))
-    largest = F.array_max(F.transform("places", lambda p: p["chars"]))
-    slots = F.transform(F.filter("places", lambda p: p["chars"] >= LEAST_SHARE * F.col("largest")), lambda p: p["place"])
-    template = template.withColumn("largest", largest).select("host", slots.alias("slots"), "fixed")
-    return hosts.join(template, "host", "left")
+    classes = common.groupBy("host", "vector", "pages").agg(F.collect_list("key").alias("texts"))
+    template = classes.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
+    return hosts.select("host", "host_rows").join(template, "host", "left")
 
 
-def main_text(page: str, slots: list[str], fixed: list[int]) -> str:
+def main_text(page: str, fixed: list[int]) -> str:
     """The article of a page: blocks joined by line breaks."""
     found = [b for b in blocks(page) if not b[2]]
     if any(b[3] for b in found):
-        found = [b for b in found if b[3]]
+        return "\n".join(b[1] for b in found if b[3])
     return "\n".join(text for place, text, _, _ in found if not fixed or text_key(place, text) not in fixed)
 
 
@@ -190,16 +180,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page: ``page_id, url, text, n_chars``."""
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     templates = stored(deduce_templates(pages), "templates")
-    total = templates.agg(F.coalesce(F.sum("host_pages"), F.lit(0))).first()[0]
+    total = templates.agg(F.coalesce(F.sum("host_rows"), F.lit(0))).first()[0]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch[c].to_pylist() for c in ("html", "slots", "fixed"))
-            texts = [main_text(page or "", slots or [], fixed or []) for page, slots, fixed in zip(*columns)]
+            columns = (batch[c].to_pylist() for c in ("html", "fixed"))
+            texts = [main_text(page or "", fixed or []) for page, fixed in zip(*columns)]
             size = pa.array([len(t) for t in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), size], names=["page_id", "url", "text", "n_chars"])
 
-    met = hot_lookup(pages, templates, "host", "host_pages", total).select("page_id", "url", "html", "slots", "fixed")
+    met = hot_lookup(pages, templates, "host", "host_rows", total).select("page_id", "url", "html", "fixed")
     return met.mapInArrow(extract, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string, n_chars long")
 
 

@@ -12,7 +12,7 @@ PAGE = """<html><head><title>t</title></head><body><nav><a href="/">Menu</a></na
 
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_main_text_leaves_out_the_rest(tag):
-    assert main_text(PAGE.format(tag), [], []) == "Title\nOne & two lines\nThree"
+    assert main_text(PAGE.format(tag), []) == "Title\nOne & two lines\nThree"
 
 
 def test_template_text_is_left_out(spark):
@@ -22,6 +22,14 @@ def test_template_text_is_left_out(spark):
     assert {r["page_id"]: r["text"] for r in got} == {**{k: f"Story {'abc' * (k + 1)} is told" for k in range(10)}, 99: ""}
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_copied_articles_keep_their_text(spark, tag):
+    page = "<head><title>{1}</title></head><body><{0}><p>Story {2} is told</p></{0}></body>".format
+    rows = [(k, "http://a.example/x", page(tag, k, max(k, 17))) for k in range(20)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {k: f"Story {max(k, 17)} is told" for k in range(20)}
+
+
 def test_short_and_rare_parts_are_kept(spark):
     page = "<body><div class=lead>Lead {0}</div><div class=text><p>{1} {0}</p></div>{2}</body>".format
     rows = [(k, "http://a.example/x", page(k, "long story " * 20, f"<div class=more>More {k}</div>" if k < 3 else "")) for k in range(10)]
