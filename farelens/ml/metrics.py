@@ -26,7 +26,7 @@ def holdout_metrics(predictions: DataFrame, label: str = "price_log", prediction
         F.avg(F.abs(y - p)).alias("mae_log"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.lit(100.0) * F.avg(F.when(dollars_y != 0, F.abs(err) / dollars_y))).alias("mape"),
+        (F.lit(100.0) * F.avg(F.when(dollars_y != 0, F.abs(err / dollars_y)))).alias("mape"),
         F.avg(dollars_y).alias("_mean_y"),
     )
     acc = F.greatest(F.lit(0.0), F.lit(100.0) * (F.lit(1.0) - F.try_divide(F.col("mae"), F.col("_mean_y"))))

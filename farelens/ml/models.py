@@ -1,14 +1,16 @@
 """The fare model presets, all regressing log fare under squared error.
 
-Tree presets use MLlib ensembles. MLlib's boosting fits each later tree to twice the
-residual (the gradient of squared error) and gives the first tree weight 1, so its
-``stepSize`` is half the conventional learning rate.
+``gradient_boosting`` starts from the mean and shrinks every tree. The other tree presets
+use MLlib ensembles. MLlib's boosting fits each later tree to twice the residual (the
+gradient of squared error) and gives the first tree weight 1, so its ``stepSize`` is half
+the conventional learning rate.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from farelens.ml.boosting import MeanStartBoosting
 from farelens.ml.linear import LeastSquares
 
 LABEL = "price_log"
@@ -66,8 +68,8 @@ def make_regressor(name: str, rounds: int = 100, tree_memory_mb: int = 256):
         return RandomForestRegressor(numTrees=rounds, featureSubsetStrategy="all", maxDepth=12, seed=SEED,
                                      subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=tree_memory_mb, cacheNodeIds=True, **common)
     if name == "gradient_boosting":
-        # Depth-3 trees, rate 0.1.
-        return GBTRegressor(maxIter=rounds, maxDepth=3, stepSize=0.05, seed=SEED, lossType="squared", **common)
+        # Depth-3 trees, rate 0.1, the first one shrunk too.
+        return MeanStartBoosting(maxIter=rounds, maxDepth=3, stepSize=0.1, seed=SEED, maxMemoryInMB=tree_memory_mb, **common)
     if name == "boosting_deep":
         # Depth-6 trees, rate 0.3, finer split candidates.
         return GBTRegressor(maxIter=rounds, maxDepth=6, stepSize=0.15, maxBins=256, seed=SEED, lossType="squared", **common)

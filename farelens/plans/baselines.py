@@ -106,7 +106,7 @@ m AS (SELECT model, count(*) AS n,
         avg(abs(price_log - predicted_log)) AS mae_log,
         avg(abs((exp(price_log) - 1) - (exp(predicted_log) - 1))) AS mae,
         sqrt(avg(((exp(price_log) - 1) - (exp(predicted_log) - 1)) ^ 2)) AS rmse,
-        100 * avg(CASE WHEN exp(price_log) - 1 <> 0 THEN abs((exp(price_log) - 1) - (exp(predicted_log) - 1)) / (exp(price_log) - 1) END) AS mape,
+        100 * avg(CASE WHEN exp(price_log) - 1 <> 0 THEN abs(((exp(price_log) - 1) - (exp(predicted_log) - 1)) / (exp(price_log) - 1)) END) AS mape,
         avg(exp(price_log) - 1) AS mean_y,
         sum((price_log - predicted_log) ^ 2) AS sse, var_pop(price_log) * count(*) AS sst
       FROM p GROUP BY model)

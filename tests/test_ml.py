@@ -80,6 +80,11 @@ def test_metrics_fixture(spark):
     assert r.accuracy == pytest.approx(91.666667, abs=1e-6)
 
 
+def test_percentage_error_is_positive_for_negative_fares(spark):
+    rows = [("m", float(np.log1p(a)), float(np.log1p(p))) for a, p in [(-0.5, -0.25), (100, 150)]]
+    assert holdout_metrics(spark.createDataFrame(rows, "model string, price_log double, predicted_log double")).first().mape == pytest.approx(50)
+
+
 def test_preprocessing_with_python_stages_saves_and_loads(spark, tmp_path):
     rows = [("A", "X", "Y", "Economy", 0, 100, 5, "Morning", "Night", 5.0),
             ("B", "Y", "X", "Business", 1, 200, 50, "Evening", "Morning", 6.0),
