@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from farelens.functions.clock import period_rank
 from farelens.functions.codes import stop_label
 from farelens.operators.features import airport_names, route_sizes
+from farelens.operators.frequencies import summarize_frequencies
 
 
 def market_kpis(offers: DataFrame) -> DataFrame:
@@ -77,11 +78,12 @@ def avg_price_by_clock_time(offers: DataFrame) -> DataFrame:
 def median_price_by_clock_time(offers: DataFrame) -> DataFrame:
     """Exact median fare per raw clock text.
 
-    ``median`` keeps a map of distinct value to count per group, merged across
-    partitions; fares are in cents, so a group's buffer is bounded by its distinct
-    fares rather than its rows. ``approx_median_price_by_clock_time`` bounds it outright.
+    Fares are counted per clock text first, then all texts are ranked side by side; no task holds
+    the fares of a text in memory.
     """
-    return _clock_groups(offers).groupBy("time_kind", "clock_time").agg(F.median("price").alias("median_price"))
+    keys = ["time_kind", "clock_time"]
+    counted = _clock_groups(offers).groupBy(*keys, F.col("price").alias("x")).agg(F.count(F.lit(1)).alias("n"))
+    return summarize_frequencies(counted, [0.5], keys).select(*keys, F.col("quantiles")[0].alias("median_price"))
 
 
 def approx_median_price_by_clock_time(offers: DataFrame, accuracy: int = 10_000) -> DataFrame:

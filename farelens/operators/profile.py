@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from farelens.operators.frequencies import summarize_frequencies
 from farelens.operators.stats import exact_quantiles
 
 CATEGORICAL_COLUMNS = ["airline", "from_airport", "to_airport", "cabin", "departure_time", "arrival_time"]
@@ -103,6 +104,22 @@ def describe_numeric(spark: SparkSession, df: DataFrame, columns: list[str] = NU
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
+def describe_offers(spark: SparkSession, offers: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """:func:`describe_numeric` of the offers, read from their value frequencies.
+
+    Ids are all different, so counting them would copy them; they are summed up from the offers.
+    """
+    q = F.col("quantiles")
+    counted = summarize_frequencies(frequencies).where(F.col("series").isin(NUMERIC_COLUMNS)).select(
+        F.col("series").alias("column_name"), "count", "mean", "std", "min",
+        q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75"), "max",
+    )
+    # A column without any value has no frequencies, but still a row.
+    own = spark.createDataFrame([(c,) for c in NUMERIC_COLUMNS if c != "flight_id"], "column_name string")
+    counted = F.broadcast(own).join(counted, "column_name", "left").fillna(0, ["count"])
+    return describe_numeric(spark, offers, ["flight_id"]).unionByName(counted)
+
+
 def duplicate_count(df: DataFrame, key: str = "flight_id") -> DataFrame:
     """Rows, distinct rows ignoring ``key``, and rows that repeat an earlier one.
 

@@ -12,12 +12,16 @@ number of distinct values.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from farelens.functions.price import null_if_nan
+from farelens.operators.frequencies import summarize_frequencies, value_frequencies
 
 SELECT_BINS = 2048
 SELECT_COLLECT_LIMIT = 200_000
@@ -178,6 +182,16 @@ def iqr_fences(spark: SparkSession, df: DataFrame, column: str = "price_log") ->
     return spark.createDataFrame([_fences_row(q1, q3)], FENCE_SCHEMA)
 
 
+def fences_from_frequencies(frequencies: DataFrame, series: str = "price_log") -> DataFrame:
+    """:func:`iqr_fences` of one counted series."""
+    q = summarize_frequencies(frequencies.where(F.col("series") == series), (0.25, 0.75)).agg(F.first("quantiles").alias("q"))
+    q1, q3 = F.col("q")[0], F.col("q")[1]
+    return q.select(
+        q1.alias("q1"), q3.alias("q3"), (q3 - q1).alias("iqr"),
+        (q1 - 1.5 * (q3 - q1)).alias("lower_fence"), (q3 + 1.5 * (q3 - q1)).alias("upper_fence"),
+    )
+
+
 def approx_iqr_fences(df: DataFrame, column: str = "price_log", accuracy: int = 10_000) -> DataFrame:
     """Fences from a quantile sketch: ranks within n / accuracy of exact, one pass, bounded memory."""
     x = _clean(column)
@@ -206,16 +220,8 @@ def iqr_outliers(processed: DataFrame, fences: DataFrame) -> DataFrame:
 HISTOGRAM_SCHEMA = "series string, bin int, bin_low double, bin_high double, count bigint"
 
 
-def _series_long(df: DataFrame, series: dict[str, str]) -> DataFrame:
-    """Stack named value columns into (series, x), dropping NULL and NaN."""
-    parts = [
-        F.struct(F.lit(name).alias("series"), _clean(col).alias("x")) for name, col in series.items()
-    ]
-    return df.select(F.explode(F.array(*parts)).alias("s")).select("s.series", "s.x").where(F.col("x").isNotNull())
-
-
 def histogram_from_bins(values: DataFrame, layout: DataFrame) -> DataFrame:
-    """Count ``values`` (series, x) into equal-width bins described by ``layout``.
+    """Count ``values`` (series, x, n) into equal-width bins described by ``layout``.
 
     ``layout`` has one row per series: lo, width w and bin count k. Bin i covers
     [lo + (i-1)w, lo + iw); the last bin also holds its upper edge. Empty bins are
@@ -227,7 +233,7 @@ def histogram_from_bins(values: DataFrame, layout: DataFrame) -> DataFrame:
     # Move values sitting on a computed edge to the bin whose stated range holds them.
     idx = F.when(x < lo + raw * w, raw - 1).when(x >= lo + (raw + 1) * w, raw + 1).otherwise(raw)
     idx = F.greatest(F.least(idx, k - 1), F.lit(0)) + 1
-    counts = values.join(lay, "series").groupBy("series", idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = values.join(lay, "series").groupBy("series", idx.alias("bin")).agg(F.sum("n").alias("count"))
     grid = layout.select(
         "series", "lo", "w", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("bin")
     ).select(
@@ -244,11 +250,11 @@ def histogram_from_bins(values: DataFrame, layout: DataFrame) -> DataFrame:
 
 def histogram(df: DataFrame, series: dict[str, str], bins: int = 50) -> DataFrame:
     """``bins`` equal-width bins between each series' min and max (empty bins included)."""
-    return equal_width_bins(_series_long(df, series), bins)
+    return equal_width_bins(value_frequencies(df, series), bins)
 
 
 def equal_width_bins(values: DataFrame, bins: int) -> DataFrame:
-    """:func:`histogram` of stacked ``values`` (series, x) without missing values."""
+    """:func:`histogram` of counted ``values`` (series, x, n)."""
     st = values.groupBy("series").agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
     flat = F.col("mn") == F.col("mx")
     lo = F.when(flat, F.col("mn") - 0.5).otherwise(F.col("mn"))
@@ -257,32 +263,22 @@ def equal_width_bins(values: DataFrame, bins: int) -> DataFrame:
     return histogram_from_bins(values, layout)
 
 
-def histogram_auto(spark: SparkSession, df: DataFrame, series: dict[str, str]) -> DataFrame:
-    """Bins of width min(Sturges, Freedman-Diaconis), as plotting libraries choose them.
+def histogram_auto(spark: SparkSession, values: DataFrame) -> DataFrame:
+    """Bins of counted ``values`` with width min(Sturges, Freedman-Diaconis), as plotting libraries choose them.
 
     Sturges width is r / (log2(n) + 1), Freedman-Diaconis 2 * IQR / n^(1/3) (ignored
     when 0); k = ceil(r / width), at least 1. A zero range gives one bin of width 1.
     """
-    values = _series_long(df, series)
-    long = df.select(*[_clean(c).alias(name) for name, c in series.items()])
-    quart = exact_quantiles(long, list(series), [0.25, 0.75])
-    st = {r["series"]: r for r in values.groupBy("series").agg(
-        F.min("x").alias("mn"), F.max("x").alias("mx"), F.count("x").alias("n")).collect()}
     rows = []
-    for name in series:
-        if name not in st:
-            continue
-        mn, mx, n = st[name]["mn"], st[name]["mx"], st[name]["n"]
-        r = mx - mn
+    for s in summarize_frequencies(values, (0.25, 0.75)).collect():
+        r, (q1, q3) = s["max"] - s["min"], s["quantiles"]
         if r == 0:
-            rows.append((name, mn - 0.5, 1.0, 1))
+            rows.append((s["series"], s["min"] - 0.5, 1.0, 1))
             continue
-        q1, q3 = quart[name][1]
-        width_s = r / (math.log2(n) + 1)
-        width_fd = 2 * (q3 - q1) / n ** (1 / 3)
-        width = width_s if width_fd == 0 else min(width_s, width_fd)
-        k = max(1, math.ceil(r / width))
-        rows.append((name, mn, r / k, k))
+        width_s = r / (math.log2(s["count"]) + 1)
+        width_fd = 2 * (q3 - q1) / s["count"] ** (1 / 3)
+        k = max(1, math.ceil(r / (width_s if width_fd == 0 else min(width_s, width_fd))))
+        rows.append((s["series"], s["min"], r / k, k))
     layout = spark.createDataFrame(rows, "series string, lo double, w double, k int")
     return histogram_from_bins(values, layout)
 
@@ -291,22 +287,18 @@ def histogram_auto(spark: SparkSession, df: DataFrame, series: dict[str, str]) -
 KDE_CUTOFF_BANDWIDTHS = 38.6
 
 
-def kde_curve(df: DataFrame, series: dict[str, str], points: int = 200) -> DataFrame:
-    """Gaussian kernel density on ``points`` grid points from min to max of each series.
+def kde_curve(values: DataFrame, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of counted ``values`` on ``points`` grid points from min to max of each series.
 
-    Bandwidth is ``s * n^(-1/5)`` (Scott's rule with the sample deviation). Each value
+    Bandwidth is ``s * n^(-1/5)`` (Scott's rule with the sample deviation). Each distinct value
     only visits the grid points within ``KDE_CUTOFF_BANDWIDTHS`` bandwidths of it, where
     its kernel is not zero in double precision, so the sums are exact while the work per
     value is bounded by the grid size and shrinks as the data grows.
     """
-    values = _series_long(df, series)
-    st = values.groupBy("series").agg(
-        F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"), F.stddev_samp("x").alias("s")
-    ).where((F.col("n") >= 2) & (F.col("s") > 0))
-    st = st.select(
-        "series", "lo", "n",
-        ((F.col("hi") - F.col("lo")) / (points - 1)).alias("step"),
-        (F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).alias("h"),
+    st = summarize_frequencies(values, ()).where("count >= 2 AND std > 0").select(
+        "series", F.col("min").alias("lo"), F.col("count").alias("rows"),
+        ((F.col("max") - F.col("min")) / (points - 1)).alias("step"),
+        (F.col("std") * F.pow(F.col("count").cast("double"), -0.2)).alias("h"),
     )
     lay = F.broadcast(st)
     x, lo, step, h = F.col("x"), F.col("lo"), F.col("step"), F.col("h")
@@ -316,47 +308,72 @@ def kde_curve(df: DataFrame, series: dict[str, str], points: int = 200) -> DataF
     near = (
         values.join(lay, "series")
         .where(first <= last)
-        .select("series", "x", "lo", "step", "h", F.explode(F.sequence(first, last)).alias("point"))
+        .select("series", "x", "n", "lo", "step", "h", F.explode(F.sequence(first, last)).alias("point"))
     )
     g = F.col("lo") + (F.col("point") - 1) * F.col("step")
     sums = near.groupBy("series", "point").agg(
-        F.sum(F.exp(-F.pow(g - F.col("x"), 2) / (2 * F.pow(F.col("h"), 2)))).alias("kernel_sum")
+        F.sum(F.col("n") * F.exp(-F.pow(g - F.col("x"), 2) / (2 * F.pow(F.col("h"), 2)))).alias("kernel_sum")
     )
-    grid = st.select("series", "lo", "step", "n", "h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    grid = st.select("series", "lo", "step", "rows", "h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     return grid.join(sums, ["series", "point"], "left").select(
         "series",
         F.col("point").cast("int").alias("point"),
         (F.col("lo") + (F.col("point") - 1) * F.col("step")).alias("x"),
-        (F.coalesce("kernel_sum", F.lit(0.0)) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"),
+        (F.coalesce("kernel_sum", F.lit(0.0)) / (F.col("rows") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"),
     )
 
 
 # ---------------------------------------------------------------- correlations
 
+#: Squares summed up in doubles carry errors of about this share; smaller variances count as none.
+ROUNDING = 1e-12
+
+
+def comoments(df: DataFrame, columns: list[str]) -> np.ndarray:
+    """``[n, sum a, sum a*a, sum a*b]`` for all pairs a, b, each over the rows where both are present.
+
+    A batch of rows is a matrix of values, with 0 for missing ones, and a matrix of presence; four
+    products of the two hold the sums of all pairs at once. Tasks pass on one such set of
+    sums. Values are taken relative to the mean of a few rows, which keeps the sums accurate.
+    """
+    values = df.select(*[_clean(c).alias(c) for c in columns])
+    near = values.limit(1000).agg(*[F.coalesce(F.avg(c), F.lit(0.0)) for c in columns]).first()
+    shift, p = np.array(near, dtype=float), len(columns)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, p, p))
+        for b in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in b.columns]) - shift
+            here = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x, nan=0.0)
+            total += [here.T @ here, x.T @ here, (x * x).T @ here, x.T @ x]
+        yield pa.RecordBatch.from_arrays([pa.array(range(total.size)), pa.array(total.ravel())], names=["cell", "total"])
+
+    found = np.zeros(4 * p * p)
+    for r in values.mapInArrow(sums, "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total")).collect():
+        found[r["cell"]] = r["total"]
+    return found.reshape(4, p, p)
+
+
 def pair_pearson(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """(col_a, col_b, r) for each listed pair, over rows where both values are present.
 
-    The listed pairs are stacked into long rows (pair, x, y) and reduced by one small
-    grouped aggregate with co-moment buffers, partially aggregated before the shuffle,
-    so only one row per pair and partition moves. r is NULL with fewer than two rows or
-    a constant side; a column paired with itself has r = 1 whenever defined.
+    r is NULL with fewer than two rows or a constant side; a column paired with itself has
+    r = 1 whenever defined.
     """
-    cols = list(dict.fromkeys([c for pair in pairs for c in pair]))
-    clean = df.select(*[_clean(c).alias(c) for c in cols])
-    stacked = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
-        for a, b in pairs
-    ])
-    long = clean.select(F.explode(stacked).alias("p")).select("p.*")
-    g = long.groupBy("col_a", "col_b").agg(
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"), F.regr_count("y", "x").alias("n"),
-    )
-    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(
-        defined, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
-    )
-    return g.select("col_a", "col_b", r.alias("r"))
+    columns = list(dict.fromkeys(c for pair in pairs for c in pair))
+    count, sums, squares, products = comoments(df, columns)
+    rows = []
+    for a, b in pairs:
+        i, j = columns.index(a), columns.index(b)
+        n = count[i, j]
+        r = None
+        if n >= 2:
+            spread = [squares[u, v] - sums[u, v] ** 2 / n for u, v in ((i, j), (j, i))]
+            if all(s > ROUNDING * squares[u, v] for s, (u, v) in zip(spread, ((i, j), (j, i)))):
+                r = 1.0 if a == b else float((products[i, j] - sums[i, j] * sums[j, i] / n) / math.sqrt(spread[0] * spread[1]))
+        rows.append((a, b, r))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from farelens import workspace
 from farelens.operators import features, stats
 from farelens.operators.profile import column_cardinality
+from farelens.plans.frequencies import offer_frequencies
 from farelens.plans.sqlviews import PROCESSED_CTE
 from farelens.sources.tables import Catalog
 
-PRICE_SERIES = {"price": "price", "price_log": "price_log"}
+PRICE_SERIES = ["price", "price_log"]
 
 CORRELATION_COLUMNS = [
     "duration_minutes", "stops", "available_seats", "price", "price_log",
@@ -31,10 +32,18 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.processed_flights(Catalog(spark, data_dir).offers())
 
 
+def _fare_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offer_frequencies(spark, data_dir).where(F.col("series").isin(PRICE_SERIES))
+
+
+def _fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.fences_from_frequencies(offer_frequencies(spark, data_dir))
+
+
 def _fenced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed offers with the exploration columns (needs the price_log fences)."""
     processed = _processed(spark, data_dir)
-    return features.add_exploration_columns(processed, stats.iqr_fences(spark, processed))
+    return features.add_exploration_columns(processed, _fences(spark, data_dir))
 
 
 def _derived(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +123,7 @@ SELECT flight_id, airline, from_airport, to_airport, cabin, stops, duration_minu
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, IQR and outlier fences of log price."""
-    return stats.iqr_fences(spark, _processed(spark, data_dir))
+    return _fences(spark, data_dir)
 
 
 _FENCES_SQL = """fences AS (
@@ -131,8 +140,7 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers whose log price lies strictly outside the fences."""
-    processed = _processed(spark, data_dir)
-    return stats.iqr_outliers(processed, stats.iqr_fences(spark, processed))
+    return stats.iqr_outliers(_processed(spark, data_dir), _fences(spark, data_dir))
 
 
 IQR_OUTLIERS_SQL = f"""
@@ -144,7 +152,7 @@ FROM processed, fences WHERE price_log < lower_fence OR price_log > upper_fence
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty equal-width bins of fare and log fare."""
-    return stats.histogram(_processed(spark, data_dir), PRICE_SERIES, 50)
+    return stats.equal_width_bins(_fare_frequencies(spark, data_dir), 50)
 
 
 def capped_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,12 +162,12 @@ def capped_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare and log fare histograms with an automatically chosen bin width."""
-    return stats.histogram_auto(spark, _processed(spark, data_dir), PRICE_SERIES)
+    return stats.histogram_auto(spark, _fare_frequencies(spark, data_dir))
 
 
 def kde_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of fare and log fare on a 200-point grid."""
-    return stats.kde_curve(_processed(spark, data_dir), PRICE_SERIES, 200)
+    return stats.kde_curve(_fare_frequencies(spark, data_dir), 200)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +195,7 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target correlations, collinear pairs, target-derived columns, route correlation and
     category cardinalities, as one (check, subject, value, flagged) table.
 
-    Every correlation comes from one stacked aggregate and the cardinalities from one
+    Every correlation comes from one set of sums and the cardinalities from one
     more; the few result rows are then arranged into the report.
     """
     derived = _derived(spark, data_dir)

@@ -279,7 +279,7 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in APP_MODELS:
         own = fm.test_predictions(name).select(F.col("model").alias("series"), (F.col(LABEL) - F.col(PREDICTION)).alias("x"))
         residuals = own if residuals is None else residuals.unionByName(own)
-    return stats.equal_width_bins(residuals, 50).withColumnRenamed("series", "model")
+    return stats.equal_width_bins(residuals.withColumn("n", F.lit(1)), 50).withColumnRenamed("series", "model")
 
 
 def batch_predict(spark: SparkSession, data_dir: str, model: str = "boosting_light") -> DataFrame:

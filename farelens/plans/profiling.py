@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators import profile
+from farelens.plans.frequencies import offer_frequencies
 from farelens.plans.sqlviews import OFFERS_CTE
 from farelens.sources.tables import Catalog
 
@@ -61,7 +62,7 @@ SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM (
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of each numeric column."""
-    return profile.describe_numeric(spark, Catalog(spark, data_dir).offers())
+    return profile.describe_offers(spark, Catalog(spark, data_dir).offers(), offer_frequencies(spark, data_dir))
 
 
 def _describe_sql(c: str) -> str:
@@ -169,7 +170,7 @@ def exploration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, types, missing values, numeric summary and duplicates as one long table."""
     offers = Catalog(spark, data_dir).offers()
     shape = profile.shape_and_missing(offers)
-    desc = profile.describe_numeric(spark, offers)
+    desc = profile.describe_offers(spark, offers, offer_frequencies(spark, data_dir))
     stats = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
     desc_rows = desc.select(
         "column_name",

@@ -38,7 +38,7 @@ def test_comparable_offers_are_cut_before_the_shuffle(spark, sf0001):
 
 
 def test_no_python_in_sql_expressible_jobs(spark, sf0001):
-    for job in [market.market_dashboard, market.route_fare_summary, exploration.leakage_report,
+    for job in [market.market_dashboard, market.route_fare_summary, exploration.iqr_outliers,
                 exploration.kde_curve, requests.validate_requests, requests.quote_labels]:
         text = plan(job(spark, sf0001))
         for operator in PYTHON_OPERATORS:

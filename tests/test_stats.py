@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farelens.operators import stats
+from farelens.operators.frequencies import summarize_frequencies, value_frequencies
 
 
 def test_order_statistics_force_several_passes(spark, monkeypatch):
@@ -28,6 +30,20 @@ def test_quantiles_of_empty_and_single_columns(spark):
     assert got["b"] == (1, [4.0, 4.0])
 
 
+def test_summaries_from_frequencies_match_numpy(spark):
+    rng = np.random.default_rng(9)
+    hot = np.concatenate([np.full(3000, 7.25), rng.integers(-50, 400, 4000) / 4, [1e6]])
+    rows = [("hot", float(v)) for v in hot] + [("one", 3.0), ("none", None), ("nan", float("nan")), ("nan", 2.0), ("nan", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    counted = df.groupBy("g", F.nanvl("v", F.lit(None)).alias("x")).agg(F.count("*").alias("n"))
+    got = {r.g: r for r in summarize_frequencies(counted, [0, 0.1, 0.5, 0.999, 1], ["g"]).collect()}
+    assert np.allclose(got["hot"].quantiles, np.quantile(hot, [0, 0.1, 0.5, 0.999, 1]), rtol=1e-12)
+    assert got["hot"]["count"] == len(hot) and got["hot"].std == pytest.approx(hot.std(ddof=1), rel=1e-12)
+    assert got["one"].quantiles == [3.0] * 5 and got["one"].std is None
+    assert got["none"]["count"] == 0 and got["none"].min is None and got["none"].quantiles == [None] * 5
+    assert (got["nan"].mean, got["nan"].min, got["nan"].max) == (3.0, 2.0, 4.0)
+
+
 def test_iqr_fences_fixture(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "price_log double")
     row = stats.iqr_fences(spark, df).first()
@@ -60,7 +76,7 @@ def test_histogram_auto_bin_rule(spark):
     rng = np.random.default_rng(5)
     values = rng.normal(0, 1, 1000)
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
-    rows = stats.histogram_auto(spark, df, {"x": "x"}).collect()
+    rows = stats.histogram_auto(spark, value_frequencies(df, {"x": "x"})).collect()
     n, r = len(values), values.max() - values.min()
     q1, q3 = np.quantile(values, [0.25, 0.75])
     width = min(r / (math.log2(n) + 1), 2 * (q3 - q1) / n ** (1 / 3))
@@ -72,7 +88,7 @@ def test_kde_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     values = np.concatenate([rng.normal(0, 1, 400), rng.normal(40, 0.5, 50)])
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
-    rows = sorted(stats.kde_curve(df, {"x": "x"}, 200).collect(), key=lambda r: r.point)
+    rows = sorted(stats.kde_curve(value_frequencies(df, {"x": "x"}), 200).collect(), key=lambda r: r.point)
     n, s = len(values), values.std(ddof=1)
     h = s * n ** (-0.2)
     grid = np.linspace(values.min(), values.max(), 200)
@@ -84,7 +100,7 @@ def test_kde_matches_brute_force(spark):
 
 def test_kde_skips_constant_series(spark):
     df = spark.createDataFrame([(1.0,), (1.0,), (1.0,)], "x double")
-    assert stats.kde_curve(df, {"x": "x"}).count() == 0
+    assert stats.kde_curve(value_frequencies(df, {"x": "x"})).count() == 0
 
 
 def test_correlations_pairwise_complete_and_constant(spark):
@@ -98,3 +114,16 @@ def test_correlations_pairwise_complete_and_constant(spark):
     assert out[("a", "a")] == 1.0
     ad = np.array([(1.0, 1.0), (3.0, 3.0), (4.0, 0.5)])
     assert out[("a", "d")] == pytest.approx(np.corrcoef(ad.T)[0, 1], abs=1e-12)
+
+
+def test_correlations_survive_large_offsets_and_partly_constant_columns(spark):
+    rng = np.random.default_rng(2)
+    a = rng.normal(0, 1, 3000) + 1e7
+    b = a * 0.5 + rng.normal(0, 1, 3000)
+    rows = [(float(x), float(y), 0.1 if k % 2 else None) for k, (x, y) in enumerate(zip(a, b))] + [(None, 1.0, 9.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(5)
+    got = {(r.col_a, r.col_b): r.r for r in stats.pair_pearson(df, [("a", "b"), ("a", "c"), ("b", "c")]).collect()}
+    assert got["a", "b"] == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-8)
+    assert got["a", "c"] is None and got["b", "c"] is not None
+    empty = stats.pair_pearson(df.where("a = 3"), [("a", "b")]).collect()
+    assert empty[0].r is None
