@@ -35,7 +35,7 @@ from farelens.llm.words import runs, span_hashes, text_bytes
 
 INDEX = "doc_id long, file string, place long, file_start long, at long, size long"
 #: Words whose ids a worker remembers, and bytes of text that it encodes at once.
-MEMORY, RUN_BYTES = 1_000_000, 1 << 18
+MEMORY, RUN_BYTES = 1_000_000, 1 << 20
 #: A space before more white space or the end; such texts are not encoded word by word.
 RUN_OF_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -72,6 +72,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        # A byte-level token is written with one character for each of its bytes.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
         self.forget()
 
     def forget(self) -> None:
@@ -91,14 +95,15 @@ class Encoder:
         starts = np.unique(np.concatenate([spaces, at[:-1][np.diff(at) > 0]]))
         bounds = np.append(starts, len(data))
         keys, first, back = np.unique(span_hashes(data, starts, bounds[1:]), return_index=True, return_inverse=True)
-        entry = self._entries(keys, lambda k: data[bounds[first[k]] : bounds[first[k] + 1]].tobytes().decode())[back]
+        after_space = np.isin(starts[first], spaces, assume_unique=True)
+        entry = self._entries(keys, data, bounds[first], bounds[first + 1], after_space)[back]
         size = self.starts[entry + 1] - self.starts[entry]
         place = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.starts[entry] - place[:-1], size) + np.arange(place[-1])]
         ends = place[np.searchsorted(starts, at)]
         return (ids[a:b] for a, b in zip(ends[:-1], ends[1:]))
 
-    def _entries(self, keys: np.ndarray, word: Callable[[int], str]) -> np.ndarray:
+    def _entries(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, after_space: np.ndarray) -> np.ndarray:
         """Where the ids of each of the sorted ``keys`` are kept; new words are encoded."""
         if len(self.keys) > MEMORY:
             self.forget()
@@ -107,17 +112,35 @@ class Encoder:
         known &= at < len(self.keys)
         new = np.flatnonzero(~known)
         if len(new):
-            found = []
-            for k in range(0, len(new), 4096):
-                words = [word(i) for i in new[k : k + 4096]]
-                found += [np.array(e.ids, self.ids.dtype) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            entries = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(new))
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(x) for x in found]))
-            self.ids = np.append(self.ids, np.concatenate(found))
-            self.keys, self.entries = np.insert(self.keys, at[new], keys[new]), np.insert(self.entries, at[new], entries)
+            joined, alone = new[after_space[new]], new[~after_space[new]]
+            ids, sizes = self._encode_joined(data, starts[joined], ends[joined])
+            if sizes is None:
+                joined, alone = new[:0], new
+                ids, sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+            words = [data[starts[k] : ends[k]].tobytes().decode() for k in alone]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            added = len(self.starts) - 1 + np.arange(len(new))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([*sizes, *map(len, found)]))
+            self.ids = np.concatenate([self.ids, ids.astype(self.ids.dtype), *(np.array(f, self.ids.dtype) for f in found)])
+            entries = np.empty(len(keys), np.int64)
+            entries[np.concatenate([joined, alone])] = added
+            self.keys, self.entries = np.insert(self.keys, at[new], keys[new]), np.insert(self.entries, at[new], entries[new])
             at = np.searchsorted(self.keys, keys)
         return self.entries[at] if len(keys) else np.empty(0, np.int64)
 
+    def _encode_joined(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+        """The ids of words that each begin with a space, encoded as one text, and how many each has.
+
+        Ids are dealt back by the bytes they stand for. No counts if a token crosses two words.
+        """
+        place = np.concatenate([[0], np.cumsum(ends - starts)])
+        text = data[np.repeat(starts - place[:-1], ends - starts) + np.arange(place[-1])].tobytes().decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        reached = np.concatenate([[0], np.cumsum(self.token_bytes[ids])])
+        cuts = np.searchsorted(reached, place)
+        fits = reached[-1] == place[-1] and np.array_equal(reached[cuts], place)
+        return ids, np.diff(cuts) if fits else None
+
 
 @cache
 def encoder(tokenizer: str) -> Encoder:

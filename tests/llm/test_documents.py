@@ -14,7 +14,7 @@ from farelens.llm.exact_dedup import EXACT_DUPLICATES_SQL, deduplicate, exact_du
 from farelens.llm.line_templates import drop_recurring_lines
 from farelens.llm.near_dedup import near_duplicates
 from farelens.llm.packing import pack
-from farelens.llm.records import read_records, write_records
+from farelens.llm.records import read_records, tokenized_documents, write_records
 from farelens.llm.sharding import shard
 from farelens.llm.toxicity import train_toxicity
 
@@ -175,3 +175,18 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     for found in (deduplicate(none), near_duplicates(none), shard(none, 3, "doc_id"), pack(none), drop_recurring_lines(none)):
         assert found.count() == 0
+
+
+def test_places_and_checksums_of_given_documents(spark, small):
+    """Tokens before each document and the checksum of its ids, against the plain tokenizer."""
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR names no folder")
+    plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    want, start = {}, 0
+    for doc_id, text in sorted(tuple(r) for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()):
+        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
+        want[doc_id] = start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())
+        start += len(ids)
+    assert {r["doc_id"]: tuple(r)[1:] for r in tokenized_documents(spark, small).collect()} == want
