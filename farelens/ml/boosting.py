@@ -2,7 +2,7 @@
 
 Every round fits one regression tree to what the sum so far leaves unexplained, and adds it
 shrunk by the step size; the first tree is shrunk like all others. The fitted trees are
-column expressions, so residuals and predictions are computed in generated code. The
+column expressions, so residuals and predictions are computed where the rows are. The
 residuals of any round follow from the training rows and the trees alone: a lost executor
 costs one more pass over the rows, and no chain of rounds has to be replayed.
 """
@@ -43,10 +43,9 @@ def tree_expression(tree: DecisionTreeRegressionModel) -> str:
 
 
 def tree_sum(start: float, step: float, trees: list[str]) -> Column:
-    total = F.lit(start)
-    for tree in trees:
-        total = total + F.lit(step) * F.expr(tree)
-    return total
+    """``start`` plus every tree times ``step``, as a fold over an array: a hundred trees side by
+    side would exceed the size of a generated method."""
+    return F.aggregate(F.array(*map(F.expr, trees)), F.lit(start), lambda total, tree: total + step * tree) if trees else F.lit(start)
 
 
 class MeanStartBoosting(
