@@ -17,6 +17,12 @@ def clock_hour_sql(col: str) -> str:
     )
 
 
+def clock_text_sql(col: str) -> str:
+    """A clock time written as HH:MM, NULL where it has no hour."""
+    minute = f"CAST(regexp_extract({col}, '^([0-9]{{1,2}}):([0-9]{{1,2}})$', 2) AS INTEGER)"
+    return f"(CASE WHEN {clock_hour_sql(col)} IS NOT NULL THEN printf('%02d:%02d', {clock_hour_sql(col)}, {minute}) END)"
+
+
 def period_sql(hour: str) -> str:
     return (
         f"(CASE WHEN {hour} BETWEEN 5 AND 11 THEN 'Morning' WHEN {hour} BETWEEN 12 AND 16 THEN 'Afternoon' "

@@ -98,3 +98,6 @@ class Catalog:
     def feed(self) -> DataFrame:
         return read_feed(self.spark, self.path("offer_feed"))
 
+    def manifest(self) -> DataFrame:
+        """What the sender says of each feed file: feed_file, issued_at, line_count."""
+        return self.spark.read.parquet(self.path("feed_manifest"))

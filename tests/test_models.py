@@ -22,6 +22,13 @@ def test_every_model_beats_floor_and_mean(spark, sf0001, board):
     assert board["boosting_light"].r2 >= board["linear_regression"].r2 - 0.05
 
 
+def test_best_model_and_score_checks_follow_the_leaderboard(spark, sf0001, board):
+    best = modelling.best_model(spark, sf0001).collect()
+    assert len(best) == 1 and best[0].r2 == max(r.r2 for r in board.values())
+    for r in modelling.score_checks(spark, sf0001).collect():
+        assert r.suspicious == (board[r.model].r2 > 0.95) and r.gap_pct == pytest.approx(100 * (board[r.model].r2 - 0.8935))
+
+
 def test_train_price_models_reports_app_models(spark, sf0001, board):
     out = {r.model: r for r in modelling.train_price_models(spark, sf0001).collect()}
     assert set(out) == set(APP_MODELS)
