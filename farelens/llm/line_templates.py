@@ -6,7 +6,9 @@ the line that most texts carry is the first, the lines that agree with it in eno
 other tokens are its group, and the rest is grouped the same way until nothing is left that
 could recur. So names, dates and changed words do not hide a notice that many documents
 carry, nor does one notice hide another. Groups that recur in enough different texts are
-dropped wherever they stand: many texts for a short line, two for a long passage.
+dropped: many texts for a short line, two for a long passage. A group that ``LEAST_TEXTS``
+texts carry is a notice and goes everywhere. One that fewer carry is a passage which texts
+took from each other, and stays in one of them, so nothing is lost from the whole.
 
 Lines that agree enough share all tokens of at least one list of places, so only lines that
 share one are compared, and all templates that no stronger line can claim are settled at once.
@@ -84,14 +86,15 @@ def _templates(rows: DataFrame, same: DataFrame, least_texts: int) -> DataFrame:
     # Only a line with enough texts around it can be the template of a recurring group.
     around = keys.groupBy("line", "texts", "size").agg(F.sum(F.col("all_texts") - F.col("texts")).alias("others"))
     around = around.select("line", (F.col("texts") + F.col("others") >= _needed(F.col("size"), least_texts)).alias("leads"))
-    keys = stored(keys.select("key", "line", "texts").join(around, "line"), "open-keys")
+    keys = keys.select("key", "line", "texts").join(around, "line")
 
     done = same.select("line", F.col("line").alias("template")).limit(0)
     while True:
-        left = keys.join(done, "line", "left_anti")
         first = F.max(F.when(F.col("leads"), F.struct("texts", "line")))["line"]
-        leads = stored(left.groupBy("key").agg(first.alias("lead"), F.count(F.lit(1)).alias("n")).where("lead IS NOT NULL"), "leads")
-        pairs = stored(hot_lookup(left, leads, "key", "n", total).select("line", "lead").distinct(), "pairs")
+        leads = stored(keys.groupBy("key").agg(first.alias("lead"), F.count(F.lit(1)).alias("n")).where("lead IS NOT NULL AND n > 1"), "leads")
+        # Keys that no line leads, or that one line has for itself, can never group anything again.
+        keys = stored(hot_lookup(keys, leads, "key", "n", total).drop("n"), "open-keys")
+        pairs = stored(keys.select("line", "lead").distinct(), "pairs")
         n_pairs = pairs.count()
         if not n_pairs:
             break
@@ -101,12 +104,14 @@ def _templates(rows: DataFrame, same: DataFrame, least_texts: int) -> DataFrame:
         near = hot_lookup(pairs, stored(settled, "settled"), "lead", "n", n_pairs).join(known.select("line", "tokens"), "line")
         agree = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same)) - LEADING
         near = near.where(agree >= AGREEMENT * (F.size("tokens") - LEADING))
-        done = done.unionByName(stored(near.groupBy("line").agg(F.min("lead").alias("template")), "grouped"))
+        grouped = stored(near.groupBy("line").agg(F.min("lead").alias("template")), "grouped")
+        done = done.unionByName(grouped)
+        keys = keys.drop("lead").join(grouped, "line", "left_anti")
     return same.join(done, "line", "left").select("line", F.coalesce("template", "line").alias("template"), "n")
 
 
 def recurring_lines(rows: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """``file, row, line_no`` of each line whose template recurs: in ``least_texts`` texts if short, in two if long."""
+    """``file, row, line_no`` of each line to drop: its template recurs in ``least_texts`` texts if short, in two if long."""
     marks = F.transform(F.transform(F.split("text", "\n"), _tokens), _marks)
     lines = rows.where("text != ''").select("file", "row", F.xxhash64("text").alias("of"), F.posexplode(marks).alias("line_no", "mark"))
     lines = stored(lines.where("mark IS NOT NULL").select("file", "row", "of", "line_no", "mark.*"), "lines")
@@ -120,9 +125,13 @@ def recurring_lines(rows: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
     same = same.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"), F.min("at").alias("at"))
     templates = stored(_templates(rows, stored(same, "different-lines"), least_texts), "templates")
     met = hot_lookup(found, templates, "line", "n", total).drop("n")
-    each = met.groupBy("template", "size", "of").agg(F.count(F.lit(1)).alias("n")).groupBy("template", "size")
-    recurring = each.agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n")).where(F.col("texts") >= _needed(F.col("size"), least_texts))
-    return hot_lookup(met, stored(recurring.select("template", "n"), "recurring"), "template", "n", total).select("file", "row", "line_no")
+    each = met.groupBy("template", "size", "of").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("line_no"))
+    recurring = each.groupBy("template", "size").agg(
+        F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"), F.min(F.struct("of", "line_no")).alias("first")
+    ).where(F.col("texts") >= _needed(F.col("size"), least_texts))
+    stays = F.when(F.col("texts") < least_texts, F.col("first")).alias("stays")
+    found = hot_lookup(met, stored(recurring.select("template", "n", stays), "recurring"), "template", "n", total)
+    return found.where(~F.struct("of", "line_no").eqNullSafe(F.col("stays"))).select("file", "row", "line_no")
 
 
 def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:

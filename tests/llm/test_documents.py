@@ -127,13 +127,24 @@ def test_each_notice_of_a_leaf_is_dropped(spark):
     assert got == {**dict(enumerate(own[:40])), 40: rows[40][1], **{50 + k: "" for k in range(12)}}
 
 
-def test_long_passages_need_fewer_texts(spark):
+def test_long_passages_need_fewer_texts_and_stay_in_one(spark):
     letters = str.maketrans("0123456789", "abcdefghij")
     own = [" ".join(words(k, 9)).translate(letters) for k in range(6)]
     long, short = (" ".join(words(k, n)).translate(letters) for k, n in ((50, 51), (51, 9)))
     rows = [(k, f"{t}\n{long if k < 2 else short}", "a", "x") for k, t in enumerate(own)]
     got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {k: own[k] if k < 2 else t for k, t, *_ in rows}
+    first = 0 if got[0] == rows[0][1] else 1
+    assert got == {k: own[k] if k == 1 - first else t for k, t, *_ in rows}
+
+
+def test_no_long_passage_of_the_given_documents_is_lost(spark, small):
+    """Made-up near copies of given texts: each long line that is no notice survives somewhere."""
+    given = [r.text for r in spark.read.parquet(f"{small}/documents.parquet").select("text").collect() if r.text]
+    rows = [(2 * k + j, t + " changed" * j, "a", "x") for k, t in enumerate(given) for j in (0, 1)]
+    kept = {line for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect() for line in r["text"].split("\n")}
+    lines = [line for t in given for line in set(t.split("\n")) if len(line.split()) > 50]
+    lost = [line for line in lines if line not in kept and line + " changed" not in kept]
+    assert lines and not lost
 
 
 def test_passages_are_found_with_edits():
