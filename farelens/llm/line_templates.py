@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.tables import hot_lookup, located, stored
+from farelens.operators.dims import sized_broadcast
 
 LEADING = 3
 LEAST_TOKENS = 5
@@ -100,13 +101,16 @@ def _templates(rows: DataFrame, same: DataFrame, least_texts: int) -> DataFrame:
             break
         settled = pairs.groupBy("line").agg(F.min(F.col("line") == F.col("lead")).alias("first")).where("first").select(F.col("line").alias("lead"))
         sizes = pairs.groupBy("lead").agg(F.count(F.lit(1)).alias("n"))
-        settled = settled.join(sizes, "lead").join(known.select(F.col("line").alias("lead"), F.col("tokens").alias("template")), "lead")
+        settled = sized_broadcast(stored(settled.join(sizes, "lead"), "settled-ids"))
+        settled = known.select(F.col("line").alias("lead"), F.col("tokens").alias("template")).join(settled, "lead")
         near = hot_lookup(pairs, stored(settled, "settled"), "lead", "n", n_pairs).join(known.select("line", "tokens"), "line")
         agree = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same)) - LEADING
         near = near.where(agree >= AGREEMENT * (F.size("tokens") - LEADING))
         grouped = stored(near.groupBy("line").agg(F.min("lead").alias("template")), "grouped")
         done = done.unionByName(grouped)
         keys = keys.drop("lead").join(grouped, "line", "left_anti")
+        open_lines = stored(keys.select("line").distinct(), "open-lines")
+        known = stored(known.join(sized_broadcast(open_lines), "line", "left_semi"), "shared-lines")
     return same.join(done, "line", "left").select("line", F.coalesce("template", "line").alias("template"), "n")
 
 

@@ -137,14 +137,15 @@ def test_long_passages_need_fewer_texts_and_stay_in_one(spark):
     assert got == {k: own[k] if k == 1 - first else t for k, t, *_ in rows}
 
 
-def test_no_long_passage_of_the_given_documents_is_lost(spark, small):
-    """Made-up near copies of given texts: each long line that is no notice survives somewhere."""
-    given = [r.text for r in spark.read.parquet(f"{small}/documents.parquet").select("text").collect() if r.text]
-    rows = [(2 * k + j, t + " changed" * j, "a", "x") for k, t in enumerate(given) for j in (0, 1)]
-    kept = {line for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect() for line in r["text"].split("\n")}
-    lines = [line for t in given for line in set(t.split("\n")) if len(line.split()) > 50]
-    lost = [line for line in lines if line not in kept and line + " changed" not in kept]
-    assert lines and not lost
+def test_long_passages_of_near_copies_are_not_lost(spark):
+    """Texts that differ in a few words of a long passage: one version of it stays, and so do their own lines."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    passages = [" ".join(words(200 + k, 80)).translate(letters) for k in range(5)]
+    own = [" ".join(words(k, 9)).translate(letters) for k in range(20)]
+    rows = [(k, f"{t}\n{passages[k % 5]} changed{'abcd'[k // 5]}", "a", "x") for k, t in enumerate(own)]
+    got = [r["text"].split("\n") for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(t[0] for t in got) == sorted(own)
+    assert sorted(t[1].rpartition(" ")[0] for t in got if len(t) > 1) == sorted(passages)
 
 
 def test_passages_are_found_with_edits():
