@@ -1,4 +1,4 @@
-"""Deterministic 80/20 train/test split on a hash of the offer id.
+"""Deterministic split on a hash of the offer id: five folds, one of them held out.
 
 ``randomSplit`` depends on partitioning and row order; a hash of the key does not,
 so every run, every partitioning and every copy of an offer agree on its side.
@@ -13,11 +13,20 @@ from farelens.functions.price import split_bucket, split_side
 
 SPLIT_SEED = 42
 TEST_PERCENT = 20
+FOLDS = 100 // TEST_PERCENT
+#: Training rows of one partition.
+LAYOUT_ROWS = 100_000
 
 
-def with_split(df: DataFrame, key: str = "flight_id", seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> DataFrame:
-    """Add ``bucket`` (0-99) and ``split`` ('train' or 'test')."""
-    return df.withColumn("bucket", split_bucket(key, seed)).withColumn("split", split_side("bucket", test_percent))
+def with_split(df: DataFrame, key: str = "flight_id", seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT,
+               fold: int = 0) -> DataFrame:
+    """Add ``bucket`` (0-99) and ``split`` ('train' or 'test').
+
+    The test side is the ``fold``-th range of ``test_percent`` buckets.
+    """
+    bucketed = df.withColumn("bucket", split_bucket(key, seed))
+    from_fold = F.pmod(F.col("bucket") - fold * test_percent, F.lit(100)) if fold else "bucket"
+    return bucketed.withColumn("split", split_side(from_fold, test_percent))
 
 
 def train_rows(df: DataFrame) -> DataFrame:
@@ -26,3 +35,12 @@ def train_rows(df: DataFrame) -> DataFrame:
 
 def test_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("split") == "test")
+
+
+def fixed_layout(rows: DataFrame, count: int, key: str = "flight_id") -> DataFrame:
+    """``rows`` in the same partitions and order, whatever the files and the number of cores.
+
+    Forests draw their samples by partition and position, so only a fixed layout gives the
+    same trees on every cluster. Copies of an offer are equal, so their order is no matter.
+    """
+    return rows.repartition(max(8, -(-count // LAYOUT_ROWS)), key).sortWithinPartitions(key)

@@ -23,7 +23,7 @@ from farelens.functions.price import inverse_log_price
 from farelens.ml.encoders import CORE_LAYOUT, FeatureLayout, PopulationScaler, RareToOther, layout_for
 from farelens.ml.metrics import METRIC_COLUMNS, holdout_metrics
 from farelens.ml.models import APP_MODELS, LABEL, MODEL_ORDER, PREDICTION, make_regressor, tree_memory_budget
-from farelens.ml.split import test_rows, train_rows, with_split
+from farelens.ml.split import fixed_layout, test_rows, train_rows, with_split
 from farelens.ml.store import STORE_VERSION, ArtifactStore, input_fingerprint
 from farelens.operators import features as feats
 from farelens.operators import stats
@@ -35,26 +35,36 @@ log = logging.getLogger("farelens")
 
 
 class FareModels:
-    """Prepared rows and fitted fare models of one offer table and feature set."""
+    """Prepared rows and fitted fare models of one offer table and feature set.
 
-    def __init__(self, spark: SparkSession, data_dir: str, feature_set: str = "core", rounds: int = DEFAULT_ROUNDS):
+    ``fold`` picks the fifth of the offers that is held out; 0 is the usual test side.
+    """
+
+    #: Tables that the offers come from; when one changes, everything is fitted anew.
+    TABLES = ("flight_offers",)
+
+    def __init__(self, spark: SparkSession, data_dir: str, feature_set: str = "core", rounds: int = DEFAULT_ROUNDS,
+                 fold: int = 0):
         self.spark = spark
+        self.fold = fold
         self.data_dir = data_dir
         self.feature_set = feature_set
         self.rounds = rounds
         self.columns = feats.FEATURE_SETS[feature_set]
-        fp = input_fingerprint(spark, table_path(data_dir, "flight_offers"))
-        key = hashlib.sha1(f"{fp}|{feature_set}|{rounds}|{STORE_VERSION}".encode()).hexdigest()[:20]
+        fp = input_fingerprint(spark, *[table_path(data_dir, t) for t in self.TABLES])
+        key = hashlib.sha1(f"{fp}|{feature_set}|{rounds}|{fold}|{STORE_VERSION}".encode()).hexdigest()[:20]
         self.store = ArtifactStore(spark, workspace.area(spark, data_dir, "models"), key)
         self._source = None
         self._loaded: dict = {}
 
     # ------------------------------------------------------------------ data
+    def offers(self) -> DataFrame:
+        return Catalog(self.spark, self.data_dir).offers()
+
     def source(self) -> DataFrame:
         """Every offer with the derived columns of this feature set, the label and the split."""
         if self._source is None:
-            offers = Catalog(self.spark, self.data_dir).offers()
-            processed = feats.processed_flights(offers)
+            processed = feats.processed_flights(self.offers())
             if self.feature_set == "core":
                 derived = processed
             else:
@@ -62,7 +72,7 @@ class FareModels:
                 derived = feats.add_exploration_columns(processed, fences)
                 if "route_frequency" in self.columns:
                     derived = feats.route_frequency(derived)
-            self._source = with_split(derived)
+            self._source = with_split(derived, fold=self.fold)
         return self._source
 
     def complete(self, df: DataFrame) -> DataFrame:
@@ -102,23 +112,26 @@ class FareModels:
             if out.rdd.getNumPartitions() < parallelism:
                 out = out.repartition(parallelism)
             out.write.parquet(location)
-            counts = src.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("split") == "test").alias("test")).first()
+            counts = src.agg(F.count(F.lit(1)).alias("all")).first()
             kept = self.spark.read.parquet(location).agg(
                 F.count(F.lit(1)).alias("kept"), F.count_if(F.col("split") == "test").alias("test")
             ).first()
-            return {"rows": counts["all"], "rows_left_out": counts["all"] - kept["kept"], "test_rows": kept["test"]}
+            return {"rows": counts["all"], "rows_left_out": counts["all"] - kept["kept"],
+                    "train_rows": kept["kept"] - kept["test"], "test_rows": kept["test"]}
 
         df, self.prepared_facts = self._memo("prepared", lambda: self.store.table("prepared", build))
         return df
 
     def row_counts(self) -> dict:
-        """Rows in the table, rows left out for a missing label or feature, scorable test rows."""
+        """Rows in the table, rows left out for a missing label or feature, rows to fit on and to score."""
         self.prepared()
-        return {k: self.prepared_facts[k] for k in ("rows", "rows_left_out", "test_rows")}
+        return {k: self.prepared_facts[k] for k in ("rows", "rows_left_out", "train_rows", "test_rows")}
 
     # ------------------------------------------------------------------ models
     def fit_regressor(self, name: str):
-        return make_regressor(name, self.rounds, tree_memory_budget(self.spark)).fit(train_rows(self.prepared()))
+        facts = self.row_counts()
+        rows = fixed_layout(train_rows(self.prepared()), facts["train_rows"])
+        return make_regressor(name, self.rounds, tree_memory_budget(self.spark)).fit(rows)
 
     def model(self, name: str) -> PipelineModel:
         """Preprocessing plus the fitted regressor ``name``, stored together."""
