@@ -13,35 +13,45 @@ from farelens.llm.decontamination import passages_in
 from farelens.llm.exact_dedup import deduplicate
 from farelens.llm.near_dedup import near_duplicates
 from farelens.llm.packing import pack
-from farelens.llm.tables import located, stored
+from farelens.llm.tables import filed, located, stored
 from farelens.llm.toxicity import TOXIC_AT, train_on_folder
 
 
 def _only(docs: DataFrame, staying: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``staying`` names by where they are stored."""
-    rows = located(docs, *docs.columns)
-    return rows.join(staying.select("file", "row").hint("shuffle_hash"), ["file", "row"]).select(docs.columns)
+    """The rows of ``docs`` that ``staying`` names by where they are stored.
+
+    All columns travel in one, so none of them can clash with those of the place.
+    """
+    rows = located(docs, F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
+    return rows.join(staying.select("file", "row").hint("shuffle_hash"), ["file", "row"]).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents with a toxicity score below 0.7; null and empty texts stay, repeated rows share their fate."""
     model = train_on_folder(docs, data_dir)
     return docs.where(model.column(F.col("text")) < TOXIC_AT)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One row of each group of equal texts, the one with the largest id; null texts count as empty."""
+    docs = filed(docs)
     return _only(docs, deduplicate(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One row of each group of near copies, the one with the smallest id; texts without words stay."""
+    docs = filed(docs)
     return _only(docs, near_duplicates(docs).where("stays"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no benchmark passage; null texts stay, and all do when the benchmark is empty."""
     found = passages_in(F.col("text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return docs.where(F.size(found) == 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Training sequences of all texts; an empty table gives none."""
     return pack(docs)
 
 

@@ -26,26 +26,36 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def filed(docs: DataFrame) -> DataFrame:
+    """``docs`` if it comes straight from files, else written to the shared folder and read again.
+
+    All that is located in the result then agrees on where its rows are.
+    """
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+        return docs
+    except AnalysisException:
+        return stored(docs, "rows")
+
+
 def located(docs: DataFrame, *columns: str) -> DataFrame:
     """``columns`` plus ``file`` and ``row``: where each row is stored, the same in every scan.
 
     Repeated rows and rows without an id still differ in it. A frame that does not
     come straight from files is written to the shared folder first.
     """
-    try:
-        meta = docs.metadataColumn("_metadata")
-        found = docs.select(*columns, F.xxhash64(meta["file_path"]).alias("file"), meta["row_index"].alias("row"))
-        return found
-    except AnalysisException:
-        return located(stored(docs.select(*columns), "rows"), *columns)
+    docs = filed(docs)
+    meta = docs.metadataColumn("_metadata")
+    return docs.select(*columns, F.xxhash64(meta["file_path"]).alias("file"), meta["row_index"].alias("row"))
 
 
 def hot_lookup(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with one-row-per-key ``groups``, whatever share one key has.
 
     Keys with more than a thousandth of all rows number under a thousand, so those are
-    broadcast; the rows of all other keys meet their group by a shuffle.
+    broadcast; the rows of all other keys meet their group by a shuffle, which no hot row joins.
     """
     hot = groups.where(F.col(size) > total / HOT_SHARE)
     cold = groups.where(F.col(size) <= total / HOT_SHARE)
-    return rows.join(F.broadcast(hot), key).unionByName(rows.join(cold, key))
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(cold, key))

@@ -11,7 +11,9 @@ endings it was never seen with. How often a word occurs and how long the text is
 matter, so one insult counts the same in a long text.
 
 Defined cases: null and empty texts get the score of a text without any known sequence;
-without confirmed examples all scores are 0; examples whose document is missing are unused.
+without confirmed examples all scores are 0; examples whose document is missing are unused;
+repeated rows get equal scores. Labels that only confirm do not tell how common toxic texts
+are, so ``prior`` does.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ CONFIRMED, UNLABELLED, MODELS = 2400, 9600, 4
 LEAST_ERRORS = 3.5
 STEPS, RATE, DECAY = 400, 0.5, 1e-4
 TOXIC_AT = 0.7
+#: The share of toxic texts where neither the caller nor the labels tell it.
+USUAL_PRIOR = 0.05
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -130,16 +134,18 @@ class ToxicityModel:
         return score(F.coalesce(text, F.lit("")))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> ToxicityModel:
     """Train on ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``; ``toxic`` = 1 confirms.
 
+    ``prior`` is the share of toxic texts among all; by default it is read from labels of both kinds.
     The unlabelled texts are a plain sample of ``docs``, whatever their labels say.
     """
     toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
     known = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     n, confirmed = known.agg(F.count(F.lit(1)), F.count_if("toxic")).first()
-    if not confirmed or confirmed == n:
+    if not confirmed:
         return ToxicityModel({})
+    prior = prior or (confirmed / n if confirmed < n else USUAL_PRIOR)
     pick = F.pmod(F.xxhash64("doc_id", F.lit("pick")), F.lit(1_000_000)) / 1_000_000
     own = F.pmod(F.xxhash64("doc_id", F.lit("model")), F.lit(MODELS)).cast("int")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -148,7 +154,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     every = F.explode(F.array([F.lit(k) for k in range(MODELS)]))
     examples = texts.join(F.broadcast(chosen), "doc_id").select("text", F.lit(True).alias("toxic"), every.alias("model"))
     others = texts.where(pick < UNLABELLED / max(1, docs.count())).select("text", F.lit(False).alias("toxic"), own.alias("model"))
-    trained = examples.unionByName(others).groupBy("model").applyInArrow(_train(confirmed / n), "sequence string, weight double")
+    trained = examples.unionByName(others).groupBy("model").applyInArrow(_train(prior), "sequence string, weight double")
     weights = trained.groupBy("sequence").agg((F.sum("weight") / MODELS).alias("weight")).toPandas()
     return ToxicityModel(dict(zip(weights["sequence"], weights["weight"])))
 
