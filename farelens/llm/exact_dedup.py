@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.tables import hot_lookup, located, scratch, stored
+from farelens.llm.tables import FILTER_EARLY, hot_lookup, located, scratch, settings, stored
 
 STATE = "spark.sql.streaming.stateStore"
 #: State lives in RocksDB: memory is bounded, batches add to a change log, files take only the room they fill.
@@ -38,10 +38,7 @@ def digest_state(spark: SparkSession, log: str, checkpoint: str, files_per_batch
     Calling it again after more files were added to ``log`` carries on from the same
     ``checkpoint``, so a later delivery is deduplicated against all earlier ones.
     """
-    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
-    for name, value in STATE_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
+    with settings(spark, STATE_SETTINGS):
         announced = (
             spark.readStream.schema("doc_id long, digest string, file long, row long")
             .option("maxFilesPerTrigger", files_per_batch)
@@ -58,9 +55,6 @@ def digest_state(spark: SparkSession, log: str, checkpoint: str, files_per_batch
             .start()
         )
         query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return (
         spark.read.format("statestore")
         .load(checkpoint)
@@ -86,7 +80,8 @@ def deduplicate(docs: DataFrame, digest=sha256) -> DataFrame:
     groups = stored(digest_state(spark, log, scratch(spark, "digest-state")), "digest-groups")
 
     hits = groups.where("group_size > 1").select("digest", "group_size")
-    differing = stored(_differing(rows, hits, total), "digest-collisions")
+    with settings(spark, FILTER_EARLY):
+        differing = stored(_differing(rows, hits, total), "digest-collisions")
     decided = hot_lookup(announced, groups, "digest", "group_size", total)
     if differing.isEmpty():
         return _decide(decided)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,30 @@ from farelens.workspace import shared_root
 #: A key with more than one in this many rows is hot; so there are fewer hot keys than this.
 HOT_SHARE = 1000
 
+BLOOM = "spark.sql.optimizer.runtime.bloomFilter"
+#: Large rows without a partner in a join are dropped by Bloom filters of at most 8 MB before the
+#: exchange. A filter that fills up lets more rows pass; the join's result is the same.
+FILTER_EARLY = {
+    f"{BLOOM}.enabled": "true",
+    f"{BLOOM}.applicationSideScanSizeThreshold": "0",
+    f"{BLOOM}.creationSideThreshold": "1PB",
+    f"{BLOOM}.expectedNumItems": "4000000",
+    f"{BLOOM}.numBits": "67108864",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Run the jobs inside with these session settings."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
 
 def scratch(spark: SparkSession, name: str) -> str:
     """A new folder name below the cluster's shared folder."""
