@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.decontamination import passages_in
+from farelens.llm.decontamination import without_passages
 from farelens.llm.exact_dedup import deduplicate
 from farelens.llm.near_dedup import near_duplicates
 from farelens.llm.packing import pack
@@ -46,8 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage; null texts stay, and all do when the benchmark is empty."""
-    found = passages_in(F.col("text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.where(F.size(found) == 0)
+    return without_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,11 +5,14 @@ shares m - q + 1 - kq of its q-grams with the original, all within k diagonals o
 other. So the q-grams that a text shares with an item are counted in overlapping bands of
 diagonals, bands with too few are passed over, and only the rest is aligned.
 
-The benchmark is the query set: it goes to every task in blocks of bounded size, and each
-text is searched whole. Letter case of A-Z and kinds of white space do not matter.
+The benchmark is the query set. It is searched for in blocks of bounded size, one after the
+other, so neither the driver nor a task ever holds more than a block or two, however large the
+benchmark is. Each text is searched whole. Letter case of A-Z and kinds of white space do not
+matter.
 
 Defined cases: null texts match nothing; items of fewer than ``Q`` characters cannot be told
-from ordinary text and match nothing; repeated items are reported each.
+from ordinary text and match nothing; repeated items are reported each; an empty benchmark
+matches nothing.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.llm.tables import located, stored
+
 Q = 12
 #: Edits allowed for each character of an item.
 EDITS = 0.05
@@ -168,19 +173,34 @@ class Passages:
         return search(text)
 
 
-def passages_in(text: Column, benchmark: DataFrame) -> Column:
-    """All passages of ``benchmark (item_id, text)`` in a text column."""
-    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS))
-    found = []
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Passages]:
+    """``benchmark (item_id, text)`` in blocks of about ``block_chars``, fetched one at a time."""
+    items = located(benchmark.where("text IS NOT NULL"), F.col("item_id").cast("long").alias("item_id"), "text")
+    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
+    block_of = F.pmod(F.xxhash64("file", "row"), F.lit(blocks))
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        found.append(Passages([r["item_id"] for r in rows], [r["text"] for r in rows]).column(text))
-    return F.concat(*found) if blocks > 1 else found[0]
+        rows = items.where(block_of == block).select("item_id", "text").orderBy("item_id", "text").collect()
+        yield Passages([r["item_id"] for r in rows], [r["text"] for r in rows])
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, *columns: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``columns`` of ``docs`` with ``item_id, from_char, to_char, edits``, one row per passage found."""
+    found = None
+    for passages in _blocks(benchmark, block_chars):
+        rows = docs.select(*columns, F.explode(passages.column(F.col("text"))).alias("found")).select(*columns, "found.*")
+        found = rows if found is None else stored(found, "passages").unionByName(stored(rows, "passages"))
+    return found
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows of ``docs`` that hold no passage; each block is searched for in what the last one left."""
+    for number, passages in enumerate(_blocks(benchmark, block_chars)):
+        docs = stored(docs, "searched") if number else docs
+        docs = docs.where(F.size(passages.column(F.col("text"))) == 0)
+    return docs
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark passage found in a document: where it stands and how many edits it has."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = passages_in(F.col("text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+    return find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), "doc_id")

@@ -9,8 +9,8 @@ Each task packs one random part of the documents, longest first, so copies and l
 sources spread over all tasks and no task grows with the table. Bins with equal room,
 sources and clusters are tried together, so thousands of copies cost one look.
 
-Defined cases: a text longer than a bin is cut into pieces that fill bins of their own
-and a rest that is packed as a document is; null texts take a separator; a null source
+Defined cases: a text longer than a bin is cut between characters into pieces that fill bins
+of their own, but for up to six bytes, and a rest that is packed as a document is; null texts take a separator; a null source
 never conflicts; repeated rows are copies of each other. Nothing is left out.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.tables import located
@@ -77,17 +77,44 @@ class Bins:
         return chosen, self.capacity - room
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE) -> DataFrame:
+def cuts(text: Column, capacity: int) -> Column:
+    """Where the pieces of a text start and the last one ends, in bytes, with the separator.
+
+    A UTF-8 character has at most three bytes after its first. So cuts are planned three bytes
+    short of a bin, then each moves back to the first byte of the character it would part.
+    """
+    size = F.octet_length(text).cast("long") + 1
+    step = capacity - 3
+
+    def before_character(data: Column, at: Column) -> Column:
+        # The last three bytes up to `at`, in hex; later bytes of a character begin with 8, 9, A or B.
+        last = F.hex(F.substring(data, at - 1, F.lit(3)))
+        later = F.length(F.regexp_extract(last, "^(?:..)*?((?:[89AB].)*)$", 1)) / 2
+        return F.when((at == 0) | (at >= F.octet_length(data)), at).otherwise(at - later.cast("long"))
+
+    planned = F.sequence(F.lit(0).cast("long"), size - 1, F.lit(step).cast("long"))
+    moved = F.flatten(F.transform(F.array(text.cast("binary")), lambda data: F.transform(planned, lambda at: before_character(data, at))))
+    return F.concat(F.when(size <= capacity, F.array(F.lit(0).cast("long"))).otherwise(moved), F.array(size))
+
+
+def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, cluster: str | None = None) -> DataFrame:
     """One row per document or piece of one: ``doc_id, piece, from_byte, length, bin, position``.
 
-    ``length`` counts the separator, ``position`` is where the piece starts in its bin.
+    ``length`` counts the separator, ``position`` is where the piece starts in its bin. ``cluster``
+    names a column that is equal for documents to keep apart, such as groups of near copies; where
+    it is null or not given, equal texts are kept apart.
     """
-    rows = located(docs, "doc_id", "text", "source")
-    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long") + 1
-    rows = rows.select("doc_id", "source", "file", "row", F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster"), size.alias("size"))
-    pieces = rows.select("*", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / capacity) - 1)).alias("piece"))
-    pieces = pieces.withColumn("from_byte", F.col("piece") * capacity)
-    pieces = pieces.withColumn("length", F.least(F.lit(capacity), F.col("size") - F.col("from_byte")))
+    if capacity < 8:
+        raise ValueError("a bin takes at least 8 bytes")
+    text = F.coalesce("text", F.lit(""))
+    group = F.xxhash64(text)
+    if cluster:
+        group = F.when(F.col("cluster_of").isNull(), group).otherwise(F.xxhash64(F.lit("cluster"), "cluster_of"))
+    rows = located(docs, "doc_id", "text", "source", *([F.col(cluster).alias("cluster_of")] if cluster else []))
+    rows = rows.select("doc_id", "source", "file", "row", group.alias("cluster"), cuts(text, capacity).alias("cuts"))
+    pieces = rows.select("*", F.posexplode(F.slice("cuts", F.lit(1), F.size("cuts") - 1)).alias("piece", "from_byte"))
+    pieces = pieces.withColumn("piece", F.col("piece").cast("long"))
+    pieces = pieces.withColumn("length", F.element_at("cuts", F.col("piece").cast("int") + 2) - F.col("from_byte"))
     parts = max(1, -(-docs.count() // PART_ROWS))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

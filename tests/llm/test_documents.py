@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.llm.decontamination import Passages
+from farelens.llm.decontamination import Passages, find_passages, without_passages
 from farelens.llm.exact_dedup import EXACT_DUPLICATES_SQL, deduplicate, exact_duplicates
 from farelens.llm.line_templates import drop_recurring_lines
 from farelens.llm.near_dedup import near_duplicates
-from farelens.llm.packing import pack
+from farelens.llm.packing import Bins, pack
 from farelens.llm.records import read_records, tokenized_documents, write_records
 from farelens.llm.sharding import shard
 from farelens.llm.toxicity import train_toxicity
@@ -106,6 +106,51 @@ def test_packing_keeps_all_bytes_and_respects_conflicts(docs, rows):
         assert len({text[r["doc_id"]] for r in held}) == len(held)
 
 
+def test_pieces_are_whole_characters(spark):
+    """Characters of one to four bytes, and texts that end just before, at and after a bin's end."""
+    texts = ["aé€😀" * 40, "😀" * 16, "€" * 21, "b" * 63, "b" * 64, "b" * 61, "é" * 32, "", None]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = defaultdict(list)
+    for r in sorted(pack(docs, capacity=64).collect(), key=lambda r: (r["doc_id"], r["piece"])):
+        data = (texts[r["doc_id"]] or "").encode() + b"\n"
+        assert 0 < r["length"] <= 64
+        found[r["doc_id"]].append(data[r["from_byte"] : r["from_byte"] + r["length"]].decode())
+    assert {k: "".join(f) for k, f in found.items()} == {k: (t or "") + "\n" for k, t in enumerate(texts)}
+    assert len(found[3]) == 1 and len(found[4]) == 2
+
+
+def test_bins_are_the_tightest_that_fit():
+    """Every choice against a look at all bins."""
+    rng = np.random.default_rng(3)
+    bins, held = Bins(100, 2), []
+    for _ in range(600):
+        length, source, cluster = int(rng.integers(1, 60)), int(rng.integers(0, 6)), int(rng.integers(0, 40))
+        fits = [
+            b["room"] for b in held
+            if b["room"] >= length and b["sources"].count(source) < 2 and cluster not in b["clusters"]
+        ]
+        at, position = bins.put(length, source, cluster)
+        if at == len(held):
+            assert not fits
+            held.append({"room": 100, "sources": [], "clusters": set()})
+        else:
+            assert held[at]["room"] == min(fits)
+        assert position == 100 - held[at]["room"] and cluster not in held[at]["clusters"]
+        held[at]["room"] -= length
+        held[at]["sources"].append(source)
+        held[at]["clusters"].add(cluster)
+        assert held[at]["sources"].count(source) <= 2
+
+
+def test_given_clusters_are_kept_apart(spark):
+    rows = [(k, f"text {k}", None, k % 3 or None) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, file long")
+    bins = defaultdict(list)
+    for r in pack(docs, cluster="file").collect():
+        bins[r["bin"]].append(r["doc_id"] % 3)
+    assert len(bins) == 10 and all(found.count(1) <= 1 and found.count(2) <= 1 for found in bins.values())
+
+
 def test_recurring_lines_are_dropped_with_changed_fields(spark):
     letters = str.maketrans("0123456789", "abcdefghij")
     own = [" ".join(words(k, 9)).translate(letters) for k in range(12)]
@@ -156,6 +201,21 @@ def test_passages_are_found_with_edits():
     assert found[3][0] == {"item_id": 7, "from_char": 0, "to_char": len(item), "edits": 0}
 
 
+def test_blocks_of_a_benchmark_find_what_one_does(spark):
+    """Items that are null, empty, short and repeated; every document with an item is found, whatever the block size."""
+    items = [(k, " ".join(words(300 + k, 30))) for k in range(6)] + [(7, None), (8, ""), (9, "w1"), (0, " ".join(words(300, 30)))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [f"{' '.join(words(k, 50))} {items[k % 6][1] if k % 2 else ''}" for k in range(12)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = sorted((k, i) for k, t in enumerate(texts) for i, item in items if item and len(item) > 12 and item in (t or ""))
+    for size in (10**6, 300):
+        assert sorted((r["doc_id"], r["item_id"]) for r in find_passages(docs, benchmark, "doc_id", block_chars=size).collect()) == want
+        clean = without_passages(docs, benchmark, block_chars=size)
+        assert sorted(r["doc_id"] for r in clean.collect()) == sorted({*range(14)} - {k for k, _ in want})
+    assert find_passages(docs, benchmark.limit(0), "doc_id").count() == 0
+    assert without_passages(docs, benchmark.limit(0)).count() == 14
+
+
 def test_token_records_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
