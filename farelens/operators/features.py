@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelens.functions.clock import clock_hour, time_period
 from farelens.functions.codes import LABEL_SEPARATOR, cabin_ordinal, stop_label
 from farelens.functions.price import log_price, price_per_hour
-from farelens.operators.dims import sized_broadcast
+from farelens.operators.dims import settled, sized_broadcast
 
 # Named model input sets. The label is always price_log.
 CORE_FEATURES = [
@@ -120,12 +120,12 @@ def route_sizes(offers: DataFrame) -> DataFrame:
 def route_frequency(offers: DataFrame) -> DataFrame:
     """Every offer with the number of offers on its directed route.
 
-    Route sizes are aggregated first (partial aggregation before the shuffle), then
-    joined back on both airport columns. A NULL airport never matches, so its
-    frequency is NULL. A busy route only means a larger join partition, which
-    adaptive execution splits; the counts side has one row per route.
+    Route sizes are counted first, then joined back on both airport columns. A NULL
+    airport never matches, so its frequency is NULL. There is one count per route, so
+    the counts are nearly always small enough to broadcast, and the offers stay where
+    they are however busy a route is.
     """
-    counts = route_sizes(offers).withColumnRenamed("flights", "route_frequency")
+    counts = settled(route_sizes(offers).withColumnRenamed("flights", "route_frequency"))
     return offers.join(counts, ["from_airport", "to_airport"], "left")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from farelens.functions.clock import period_rank
 from farelens.functions.codes import stop_label
+from farelens.operators.dims import settled
 from farelens.operators.features import airport_names, route_sizes
 from farelens.operators.frequencies import summarize_frequencies
 
@@ -155,24 +156,43 @@ def carrier_route_share(offers: DataFrame) -> DataFrame:
     )
 
 
-def market_dashboard(offers: DataFrame, processed: DataFrame, top_k: int = 10) -> DataFrame:
+def market_dashboard(processed: DataFrame, top_k: int = 10) -> DataFrame:
     """All dashboard panels as one long table (panel, group_key, value).
 
     Panels: 'kpi' (flights, mean_price, airlines, routes, mean_duration_hours), mean
     fare by 'cabin', 'stops', 'period' and the ``top_k`` airlines by mean fare.
+
+    One scan groups the offers in every way at once; all panels are read from the groups.
     """
-    kpi = market_kpis(offers)
-    kpi_rows = kpi.select(F.explode(F.array(*[
+    keys = ["cabin", "stops", "departure_period", "airline", "from_airport", "to_airport"]
+    ways = [[], ["cabin"], ["stops"], ["departure_period"], ["airline"], ["from_airport", "to_airport"]]
+    # Bit k of the level, from the left, is 0 where the offers are grouped by key k.
+    whole, cabin, stops, period, airline, route = (sum(32 >> k for k, c in enumerate(keys) if c not in way) for way in ways)
+    groups = settled(processed.groupingSets(ways, *keys).agg(
+        F.grouping_id().alias("level"),
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("price").alias("mean_price"),
+        F.avg("duration_minutes").alias("mean_minutes"),
+    ))
+    level = F.col("level")
+    both = F.col("from_airport").isNotNull() & F.col("to_airport").isNotNull()
+    kpi = groups.agg(
+        F.coalesce(F.max(F.when(level == whole, F.col("flights"))), F.lit(0)).alias("flights"),
+        F.max(F.when(level == whole, F.col("mean_price"))).alias("mean_price"),
+        F.count_if((level == airline) & F.col("airline").isNotNull()).alias("airlines"),
+        F.count_if((level == route) & both).alias("routes"),
+        (F.max(F.when(level == whole, F.col("mean_minutes"))) / 60.0).alias("mean_duration_hours"),
+    )
+    found = kpi.select(F.explode(F.array(*[
         F.struct(F.lit("kpi").alias("panel"), F.lit(c).alias("group_key"), F.col(c).cast("double").alias("value"))
         for c in kpi.columns
     ])).alias("p")).select("p.*")
-
-    def panel(df: DataFrame, name: str, key: str) -> DataFrame:
-        return df.select(F.lit(name).alias("panel"), F.col(key).cast("string").alias("group_key"), F.col("mean_price").alias("value"))
-
-    return (
-        kpi_rows.unionByName(panel(avg_price_by_cabin(offers), "cabin", "cabin"))
-        .unionByName(panel(mean_price_by(offers, "stops"), "stops", "stops"))
-        .unionByName(panel(avg_price_by_period(processed), "period", "departure_period"))
-        .unionByName(panel(top_airlines_by_price(offers, top_k), "airline", "airline"))
-    )
+    top = groups.where((level == airline) & F.col("mean_price").isNotNull() & F.col("airline").isNotNull())
+    top = top.orderBy(F.col("mean_price").desc(), "airline").limit(top_k)
+    panels = [("cabin", "cabin", cabin), ("stops", "stops", stops), ("period", "departure_period", period), ("airline", "airline", airline)]
+    for panel, key, grouped in panels:
+        rows = top if panel == "airline" else groups.where((level == grouped) & F.col(key).isNotNull())
+        found = found.unionByName(rows.select(
+            F.lit(panel).alias("panel"), F.col(key).cast("string").alias("group_key"), F.col("mean_price").alias("value")
+        ))
+    return found

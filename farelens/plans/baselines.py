@@ -2,8 +2,8 @@
 
 Three predictors fitted on the training rows, which SQL can state exactly: the mean
 log fare, the mean per cabin (else the global mean) and the mean per cabin and stops
-(else the cabin mean). Their group means are tiny tables (one row per cabin, or per
-cabin and stop count) and are broadcast after a size check.
+(else the cabin mean). Their group means are tiny tables (one row per cabin and stop
+count), computed in one pass and broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelens.functions.price import inverse_log_price
 from farelens.ml.metrics import METRIC_COLUMNS, holdout_metrics
 from farelens.ml.split import test_rows, train_rows, with_split
+from farelens.operators.dims import settled
 from farelens.operators.features import processed_flights
 from farelens.sources.tables import Catalog
 
@@ -24,12 +25,12 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """model, flight_id, price_log, predicted_log for each baseline predictor on the test rows."""
     rows = with_split(processed_flights(Catalog(spark, data_dir).offers())).where(F.col("price_log").isNotNull())
     train, test = train_rows(rows), test_rows(rows)
-    overall = train.agg(F.avg("price_log").alias("g"))
-    by_cabin = train.where(F.col("cabin").isNotNull()).groupBy("cabin").agg(F.avg("price_log").alias("c"))
-    by_cabin_stops = (
-        train.where(F.col("cabin").isNotNull() & F.col("stops").isNotNull())
-        .groupBy("cabin", "stops").agg(F.avg("price_log").alias("cs"))
-    )
+    means = settled(train.groupingSets([[], ["cabin"], ["cabin", "stops"]], "cabin", "stops").agg(
+        F.avg("price_log").alias("mean"), F.grouping_id().alias("level")
+    ))
+    overall = means.where("level = 3").agg(F.max("mean").alias("g"))
+    by_cabin = means.where("level = 1").select("cabin", F.col("mean").alias("c"))
+    by_cabin_stops = means.where("level = 0").select("cabin", "stops", F.col("mean").alias("cs"))
     t = (
         test.select("flight_id", "cabin", "stops", "price_log")
         .crossJoin(F.broadcast(overall))

@@ -185,7 +185,7 @@ def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard: write the panels table and the ten-row preview, return the panels."""
     offers = Catalog(spark, data_dir).offers()
     out = workspace.fresh(spark, data_dir, "dashboard")
-    market.market_dashboard(offers, processed_flights(offers)).write.parquet(f"{out}/panels")
+    market.market_dashboard(processed_flights(offers)).write.parquet(f"{out}/panels")
     preview_rows(spark.read.parquet(Catalog(spark, data_dir).path("flight_offers"))).write.parquet(f"{out}/preview")
     return spark.read.parquet(f"{out}/panels")
 

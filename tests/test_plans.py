@@ -4,7 +4,7 @@ import contextlib
 import io
 
 from farelens.operators import similar
-from farelens.plans import exploration, market, requests
+from farelens.plans import baselines, exploration, market, requests
 from farelens.sources.tables import Catalog
 
 
@@ -43,3 +43,20 @@ def test_no_python_in_sql_expressible_jobs(spark, sf0001):
         text = plan(job(spark, sf0001))
         for operator in PYTHON_OPERATORS:
             assert operator not in text, (job.__name__, operator)
+
+
+def test_offers_stay_in_place_when_a_lookup_is_small(spark, sf0001):
+    for job in (exploration.route_frequency, baselines.predicted_vs_actual, baselines.residuals):
+        text = plan(job(spark, sf0001))
+        assert "BroadcastHashJoin" in text and "hashpartitioning" not in text, job.__name__
+
+
+def test_offers_are_shuffled_when_a_lookup_is_large(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        found = exploration.route_frequency(spark, sf0001)
+        assert "hashpartitioning" in plan(found)
+        assert found.count() == Catalog(spark, sf0001).offers().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
