@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 OTHER = "OTHER"
+#: Ends the name of the vector that holds every one-hot block as one category number. Trees
+#: read it: a pass over it costs a tenth of one over all indicators.
+COMPACT_SUFFIX = "_compact"
 
 
 class _RareParams(HasInputCols, HasOutputCols):
@@ -156,21 +159,24 @@ class FeatureLayout:
             stages += one_hot_stages(encoded)
         parts = [self.scaled_col(c) for c in self.numeric] + self.raw_numeric + [f"{c}_oh" for c in encoded]
         stages.append(VectorAssembler(inputCols=parts, outputCol=output, handleInvalid="keep"))
+        compact = [self.scaled_col(c) for c in self.numeric] + self.raw_numeric + [f"{c}_idx" for c in encoded]
+        stages.append(VectorAssembler(inputCols=compact, outputCol=f"{output}{COMPACT_SUFFIX}", handleInvalid="keep"))
         return Pipeline(stages=stages)
 
-    def slot_names(self, model: PipelineModel) -> list[str]:
-        """A name per vector slot: numeric column names, then ``column_category``."""
+    def compact_slots(self, model: PipelineModel) -> list[list[str]]:
+        """Per slot of the compact vector, the names of the slots it stands for in the full one."""
         labels = {}
         for st in model.stages:
             if st.__class__.__name__ == "StringIndexerModel":
                 for col, values in zip(st.getInputCols(), st.labelsArray):
                     labels[col] = list(values)
-        names = list(self.numeric) + list(self.raw_numeric)
-        for c in self.bucketed:
-            names += [f"{c}_{v}" for v in labels[self.bucket_col(c)]]
-        for c in self.categorical:
-            names += [f"{c}_{v}" for v in labels[c]]
-        return names
+        names = [[c] for c in self.numeric + self.raw_numeric]
+        names += [[f"{c}_{v}" for v in labels[self.bucket_col(c)]] for c in self.bucketed]
+        return names + [[f"{c}_{v}" for v in labels[c]] for c in self.categorical]
+
+    def slot_names(self, model: PipelineModel) -> list[str]:
+        """A name per vector slot: numeric column names, then ``column_category``."""
+        return [name for block in self.compact_slots(model) for name in block]
 
 
 BUCKET_NAMES = {"airline": "airline_b", "from_airport": "from_b", "to_airport": "to_b"}

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from farelens.ml.boosting import MeanStartBoosting
+from farelens.ml.encoders import COMPACT_SUFFIX
 from farelens.ml.linear import LeastSquares
 
 LABEL = "price_log"
 FEATURES = "features"
+TREE_FEATURES = FEATURES + COMPACT_SUFFIX
 PREDICTION = "predicted_log"
 SEED = 42
 
@@ -28,6 +30,8 @@ MODEL_ORDER = [
     "boosting_light",
 ]
 
+LINEAR_MODELS = ["linear_regression", "ridge_regression"]
+
 # The app's three models, boosting_light being its default.
 APP_MODELS = ["random_forest", "boosting_deep", "boosting_light"]
 
@@ -56,9 +60,9 @@ def tree_memory_budget(spark) -> int:
     return max(16, min(512, int(heap * 0.25 / max(tasks, 1))))
 
 
-def make_regressor(name: str, rounds: int = 100, tree_memory_mb: int = 256):
-    """A fresh, unfitted regressor for a named preset."""
-    common = dict(featuresCol=FEATURES, labelCol=LABEL, predictionCol=PREDICTION)
+def make_regressor(name: str, rounds: int = 100, tree_memory_mb: int = 256, tree_features: str = FEATURES):
+    """A fresh, unfitted regressor for a named preset; tree presets read the column ``tree_features``."""
+    common = dict(featuresCol=FEATURES if name in LINEAR_MODELS else tree_features, labelCol=LABEL, predictionCol=PREDICTION)
     if name == "linear_regression":
         return LeastSquares(regParam=0.0, **common)
     if name == "ridge_regression":

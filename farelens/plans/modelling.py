@@ -21,8 +21,18 @@ from pyspark.sql.window import Window
 from farelens import workspace
 from farelens.functions.price import inverse_log_price
 from farelens.ml.encoders import CORE_LAYOUT, FeatureLayout, PopulationScaler, RareToOther, layout_for
+from farelens.ml.importances import slot_importances
 from farelens.ml.metrics import METRIC_COLUMNS, holdout_metrics
-from farelens.ml.models import APP_MODELS, LABEL, MODEL_ORDER, PREDICTION, make_regressor, tree_memory_budget
+from farelens.ml.models import (
+    APP_MODELS,
+    FEATURES,
+    LABEL,
+    MODEL_ORDER,
+    PREDICTION,
+    TREE_FEATURES,
+    make_regressor,
+    tree_memory_budget,
+)
 from farelens.ml.split import fixed_layout, test_rows, train_rows, with_split
 from farelens.ml.store import STORE_VERSION, ArtifactStore, input_fingerprint
 from farelens.operators import features as feats
@@ -105,7 +115,7 @@ class FareModels:
         def build(location: str) -> dict:
             src = self.source()
             rows = self.complete(src)
-            out = self.preprocessing().transform(rows).select("flight_id", "split", LABEL, "features")
+            out = self.preprocessing().transform(rows).select("flight_id", "split", LABEL, FEATURES, TREE_FEATURES)
             # Boosting and forests make many passes over these rows; spread them over every
             # core when the input arrives in fewer partitions (a large input already is).
             parallelism = self.spark.sparkContext.defaultParallelism
@@ -131,7 +141,7 @@ class FareModels:
     def fit_regressor(self, name: str):
         facts = self.row_counts()
         rows = fixed_layout(train_rows(self.prepared()), facts["train_rows"])
-        return make_regressor(name, self.rounds, tree_memory_budget(self.spark)).fit(rows)
+        return make_regressor(name, self.rounds, tree_memory_budget(self.spark), TREE_FEATURES).fit(rows)
 
     def model(self, name: str) -> PipelineModel:
         """Preprocessing plus the fitted regressor ``name``, stored together."""
@@ -307,10 +317,8 @@ def feature_importance(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     """The ``k`` forest features with the highest impurity importance, named per slot."""
     fm = _models(spark, data_dir)
     forest = fm.regressor("random_forest")
-    names = fm.layout().slot_names(fm.preprocessing())
-    imp = forest.featureImportances.toArray()
-    rows = [(names[i], float(imp[i])) for i in range(len(names))]
-    df = spark.createDataFrame(rows, "feature string, importance double")
+    blocks = fm.layout().compact_slots(fm.preprocessing())
+    df = slot_importances(spark, forest, blocks, workspace.fresh(spark, data_dir, "importances"))
     w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
