@@ -14,8 +14,9 @@ from farelens.functions.price import split_bucket, split_side
 SPLIT_SEED = 42
 TEST_PERCENT = 20
 FOLDS = 100 // TEST_PERCENT
-#: Training rows of one partition.
-LAYOUT_ROWS = 100_000
+#: Training rows of one partition: few at first, for many cores, and more once there are
+#: ``LAYOUT_PARTITIONS``. Every partition sends statistics of all tree nodes, so they are kept few.
+LAYOUT_ROWS, LAYOUT_PARTITIONS, LAYOUT_MOST_ROWS = 100_000, 24, 1_000_000
 
 
 def with_split(df: DataFrame, key: str = "flight_id", seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT,
@@ -43,4 +44,5 @@ def fixed_layout(rows: DataFrame, count: int, key: str = "flight_id") -> DataFra
     Forests draw their samples by partition and position, so only a fixed layout gives the
     same trees on every cluster. Copies of an offer are equal, so their order is no matter.
     """
-    return rows.repartition(max(8, -(-count // LAYOUT_ROWS)), key).sortWithinPartitions(key)
+    partitions = max(8, min(LAYOUT_PARTITIONS, -(-count // LAYOUT_ROWS)), -(-count // LAYOUT_MOST_ROWS))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)

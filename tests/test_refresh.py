@@ -64,3 +64,9 @@ def test_forest_does_not_depend_on_the_partitions_of_its_input(spark, sf0001):
     rows = train_rows(FareModels(spark, sf0001, rounds=ROUNDS).prepared())
     first, second = (make_regressor("random_forest", 3).fit(fixed_layout(rows.repartition(n), rows.count())) for n in (2, 7))
     assert first.toDebugString.split("\n", 1)[1] == second.toDebugString.split("\n", 1)[1]
+
+
+def test_large_layouts_have_few_partitions(spark):
+    rows = spark.range(100).withColumnRenamed("id", "flight_id")
+    sizes = {count: fixed_layout(rows, count).rdd.getNumPartitions() for count in (100, 3_000_000, 30_000_000)}
+    assert sizes == {100: 8, 3_000_000: 24, 30_000_000: 30}
