@@ -2,9 +2,9 @@
 
 Every round fits one regression tree to what the sum so far leaves unexplained, and adds it
 shrunk by the step size; the first tree is shrunk like all others. The fitted trees are
-column expressions, so residuals and predictions are computed where the rows are. The
-residuals of any round follow from the training rows and the trees alone: a lost executor
-costs one more pass over the rows, and no chain of rounds has to be replayed.
+column expressions, so residuals and predictions are computed where the rows are. Every few
+rounds the residuals are cached, and the next rounds start from there, so a round applies only
+the latest trees.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Residuals are cached anew after so many rounds.
-CACHE_ROUNDS = 10
+CACHE_ROUNDS = 5
 #: Column with a row's features as an array, while trees are applied.
 FEATURE_ARRAY = "_boosting_features"
 
@@ -48,6 +48,13 @@ def tree_sum(start: float, step: float, trees: list[str]) -> Column:
     return F.aggregate(F.array(*map(F.expr, trees)), F.lit(start), lambda total, tree: total + step * tree) if trees else F.lit(start)
 
 
+def without_trees(residual: Column, step: float, trees: list[str]) -> Column:
+    """What a few more trees leave of ``residual``; compiled, unlike a fold."""
+    for tree in trees:
+        residual = residual - step * F.expr(tree)
+    return residual
+
+
 class MeanStartBoosting(
     Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasStepSize, DefaultParamsReadable, DefaultParamsWritable
 ):
@@ -71,26 +78,28 @@ class MeanStartBoosting(
         start = rows.agg(F.avg("label")).first()[0]
         if start is None:
             raise ValueError("no rows to fit")
-        rows = rows.withColumn(FEATURE_ARRAY, vector_to_array("features"))
+        rows = rows.select("features", vector_to_array("features").alias(FEATURE_ARRAY), (F.col("label") - start).alias("residual"))
         learner = DecisionTreeRegressor(
             featuresCol="features", labelCol="residual", maxDepth=self.getOrDefault(self.maxDepth),
             seed=self.getSeed(), maxMemoryInMB=self.getOrDefault(self.maxMemoryInMB),
         )
         trees: list[str] = []
-        cached, known = None, 0
+        cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        before, known = None, 0
         try:
             for k in range(self.getOrDefault(self.maxIter)):
-                if k % CACHE_ROUNDS == 0:
-                    before, known = cached, k
-                    cached = rows.withColumn("residual", F.col("label") - tree_sum(start, step, trees))
-                    cached = cached.drop("label").persist(StorageLevel.MEMORY_AND_DISK)
-                    if before:
-                        before.unpersist()
-                since = F.col("residual") - tree_sum(0.0, step, trees[known:])
-                trees.append(tree_expression(learner.fit(cached.withColumn("residual", since).select("features", "residual"))))
+                if k - known == CACHE_ROUNDS:
+                    before, latest, known = cached, trees[known:], k
+                    cached = before.withColumn("residual", without_trees(F.col("residual"), step, latest)).persist(StorageLevel.MEMORY_AND_DISK)
+                left = cached.select("features", without_trees(F.col("residual"), step, trees[known:]).alias("residual"))
+                trees.append(tree_expression(learner.fit(left)))
+                if before:  # the fit has read, and so cached, the new residuals
+                    before.unpersist()
+                    before = None
         finally:
-            if cached:
-                cached.unpersist()
+            for held in (before, cached):
+                if held:
+                    held.unpersist()
         return BoostedTrees(featuresCol=self.getFeaturesCol(), predictionCol=self.getPredictionCol(), start=start, stepSize=step, trees=trees)
 
 

@@ -4,10 +4,11 @@ import random
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from farelens.ml.boosting import BoostedTrees, MeanStartBoosting
+from farelens.ml.boosting import FEATURE_ARRAY, BoostedTrees, MeanStartBoosting, tree_sum, without_trees
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +48,10 @@ def test_equal_labels_and_no_rows(rows):
     assert {r[0] for r in MeanStartBoosting(maxIter=2).fit(flat).transform(flat).select("prediction").collect()} == {2.5}
     with pytest.raises(ValueError):
         MeanStartBoosting().fit(rows.limit(0))
+
+
+def test_taking_the_latest_trees_off_equals_the_fold(rows):
+    trees = [f"IF({FEATURE_ARRAY}[0] <= {k}.5D, {k}.0D, -1.5D)" for k in range(5)]
+    data = rows.withColumn(FEATURE_ARRAY, vector_to_array("features"))
+    left = data.select(without_trees(F.col("label"), 0.1, trees).alias("a"), (F.col("label") - tree_sum(0.0, 0.1, trees)).alias("b"))
+    assert left.where(F.abs(F.col("a") - F.col("b")) > 1e-12).count() == 0
