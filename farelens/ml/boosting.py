@@ -1,45 +1,33 @@
 """Gradient boosting under squared error, started from the mean.
 
 Every round fits one regression tree to what the sum so far leaves unexplained, and adds it
-shrunk by the step size; the first tree is shrunk like all others. The fitted trees are
-column expressions, so residuals and predictions are computed where the rows are. Every few
-rounds the residuals are cached, and the next rounds start from there, so a round applies only
-the latest trees.
+shrunk by the step size; the first tree is shrunk like all others. What is left of the labels
+is cached after every round, so a round applies only the latest tree.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel, keyword_only
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
+import operator
+import sys
+
+from pyspark import RDD, StorageLevel, cloudpickle, keyword_only
+from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasStepSize
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Residuals are cached anew after so many rounds.
-CACHE_ROUNDS = 5
-#: Column with a row's features as an array, while trees are applied.
-FEATURE_ARRAY = "_boosting_features"
-
-
-def tree_expression(tree: DecisionTreeRegressionModel) -> str:
-    """The tree as a SQL expression over ``FEATURE_ARRAY``."""
+from farelens.ml.trees import Ranges, Tree, TreeSum, best_splits, coded_rows, range_sums
 
-    def of(node) -> str:
-        if node.getClass().getSimpleName() == "LeafNode":
-            return f"{node.prediction()!r}D"
-        split = node.split()
-        value = f"{FEATURE_ARRAY}[{split.featureIndex()}]"
-        if split.getClass().getSimpleName() == "ContinuousSplit":
-            left = f"{value} <= {split.threshold()!r}D"
-        else:
-            left = f"{value} IN ({', '.join(f'{c!r}D' for c in split.leftCategories())})"
-        return f"IF({left}, {of(node.leftChild())}, {of(node.rightChild())})"
+# Functions here run inside Python workers; ship them by value so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    return of(tree._java_obj.rootNode())
+#: After so many rounds, what is left is computed from the labels again, which keeps its lineage short.
+LINEAGE_ROUNDS = 25
+#: Column with a row's features as an array, for trees that are written as SQL expressions.
+FEATURE_ARRAY = "_boosting_features"
 
 
 def tree_sum(start: float, step: float, trees: list[str]) -> Column:
@@ -62,60 +50,63 @@ class MeanStartBoosting(
 
     maxIter = Param(Params._dummy(), "maxIter", "number of trees", typeConverter=TypeConverters.toInt)
     maxDepth = Param(Params._dummy(), "maxDepth", "depth of each tree", typeConverter=TypeConverters.toInt)
-    maxMemoryInMB = Param(Params._dummy(), "maxMemoryInMB", "memory for split statistics", typeConverter=TypeConverters.toInt)
+    maxBins = Param(Params._dummy(), "maxBins", "most ranges of a number", typeConverter=TypeConverters.toInt)
+    minInstancesPerNode = Param(Params._dummy(), "minInstancesPerNode", "fewest rows of a leaf", typeConverter=TypeConverters.toInt)
 
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=100,
-                 maxDepth=3, stepSize=0.1, seed=42, maxMemoryInMB=256):
+                 maxDepth=3, maxBins=32, minInstancesPerNode=1, stepSize=0.1, seed=42):
         super().__init__()
         self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=100,
-                         maxDepth=3, stepSize=0.1, seed=42, maxMemoryInMB=256)
+                         maxDepth=3, maxBins=32, minInstancesPerNode=1, stepSize=0.1, seed=42)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "BoostedTrees":
-        label, step = F.col(self.getLabelCol()).cast("double"), self.getStepSize()
-        rows = dataset.select(F.col(self.getFeaturesCol()).alias("features"), label.alias("label"))
-        start = rows.agg(F.avg("label")).first()[0]
+        features, label = self.getFeaturesCol(), F.col(self.getLabelCol()).cast("double")
+        rows = dataset.select(features, label.alias("label"))
+        start, count = rows.agg(F.avg("label"), F.count(F.lit(1))).first()
         if start is None:
             raise ValueError("no rows to fit")
-        rows = rows.select("features", vector_to_array("features").alias(FEATURE_ARRAY), (F.col("label") - start).alias("residual"))
-        learner = DecisionTreeRegressor(
-            featuresCol="features", labelCol="residual", maxDepth=self.getOrDefault(self.maxDepth),
-            seed=self.getSeed(), maxMemoryInMB=self.getOrDefault(self.maxMemoryInMB),
-        )
-        trees: list[str] = []
-        cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        before, known = None, 0
+        ranges, step = Ranges.of(rows, features, count, self.getOrDefault(self.maxBins)), self.getStepSize()
+        coded = coded_rows(rows, features, F.col("label") - start, ranges).persist(StorageLevel.MEMORY_AND_DISK)
+        trees: list[Tree] = []
+        left, before = coded, None
         try:
             for k in range(self.getOrDefault(self.maxIter)):
-                if k - known == CACHE_ROUNDS:
-                    before, latest, known = cached, trees[known:], k
-                    cached = before.withColumn("residual", without_trees(F.col("residual"), step, latest)).persist(StorageLevel.MEMORY_AND_DISK)
-                left = cached.select("features", without_trees(F.col("residual"), step, trees[known:]).alias("residual"))
-                trees.append(tree_expression(learner.fit(left)))
-                if before:  # the fit has read, and so cached, the new residuals
-                    before.unpersist()
+                if k:
+                    before = left
+                    source, latest = (coded, trees) if k % LINEAGE_ROUNDS == 0 else (left, trees[-1:])
+                    left = without(source, latest, step).persist(StorageLevel.MEMORY_AND_DISK)
+                tree = Tree.root(ranges.sizes)
+                for _ in range(self.getOrDefault(self.maxDepth)):
+                    tree = tree.grown(best_splits(level_sums(left, tree, ranges.sizes), ranges, self.getOrDefault(self.minInstancesPerNode)))
+                    if before not in (None, coded):  # the pass has read, and so cached, what is left now
+                        before.unpersist()
                     before = None
+                trees.append(tree)
         finally:
-            for held in (before, cached):
-                if held:
+            for held in (before, left, coded):
+                if held is not None:
                     held.unpersist()
-        return BoostedTrees(featuresCol=self.getFeaturesCol(), predictionCol=self.getPredictionCol(), start=start, stepSize=step, trees=trees)
+        return BoostedTrees(featuresCol=features, predictionCol=self.getPredictionCol(), start=start, weight=step,
+                            ranges=ranges.to_text(), trees=[t.to_text() for t in trees])
 
 
-class BoostedTrees(Model, HasFeaturesCol, HasPredictionCol, HasStepSize, DefaultParamsReadable, DefaultParamsWritable):
-    """The training mean plus all trees, each times the step size."""
+def without(coded: RDD, trees: list[Tree], step: float) -> RDD:
+    """What ``trees`` leave of the labels."""
+    trees = list(trees)
 
-    start = Param(Params._dummy(), "start", "prediction before the first tree", typeConverter=TypeConverters.toFloat)
-    trees = Param(Params._dummy(), "trees", "expression of every tree", typeConverter=TypeConverters.toListString)
+    def take_off(chunk):
+        codes, left = chunk
+        return codes, left - step * sum(tree.predict(codes) for tree in trees)
+
+    return coded.map(take_off)
 
-    @keyword_only
-    def __init__(self, *, featuresCol="features", predictionCol="prediction", start=0.0, stepSize=0.1, trees=None):
-        super().__init__()
-        self._setDefault(featuresCol="features", predictionCol="prediction")
-        self._set(**self._input_kwargs)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        total = tree_sum(self.getOrDefault(self.start), self.getStepSize(), self.getOrDefault(self.trees))
-        rows = dataset.withColumn(FEATURE_ARRAY, vector_to_array(self.getFeaturesCol()))
-        return rows.withColumn(self.getPredictionCol(), total).drop(FEATURE_ARRAY)
+def level_sums(coded: RDD, tree: Tree, sizes: list[int]):
+    """``range_sums`` of all rows."""
+    return coded.map(lambda chunk: range_sums(tree, sizes, *chunk)).reduce(operator.add)
+
+
+class BoostedTrees(TreeSum):
+    """The training mean plus all trees, each times the step size."""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def slot_importances(spark: SparkSession, forest, blocks: list[list[str]], location: str) -> DataFrame:
@@ -12,26 +12,19 @@ def slot_importances(spark: SparkSession, forest, blocks: list[list[str]], locat
     ``blocks`` names the slots behind each input of the forest. A split by categories credits
     those on the side that has fewer, in equal parts: one category against all others gets all
     the gain, like a split on its indicator. Each tree counts the same. ``location`` is a new
-    folder, where the forest is written to read its splits from.
+    folder, where the table is kept.
     """
-    forest.write().save(location)
-    node, split = F.col("nodeData"), F.col("nodeData.split")
-    left = F.col("left").cast("array<int>")
-    known = F.sequence(F.lit(0), F.col("categories") - 2)  # the last category stands for unseen values
-    right = F.array_except(known, left)
-    splits = spark.read.parquet(f"{location}/data").where(node.leftChild >= 0).select(
-        F.col("treeID").alias("tree"), (node.gain * node.impurityStats[0]).alias("gain"), split.featureIndex.alias("block"),
-        split.numCategories.alias("categories"), split.leftCategoriesOrThreshold.alias("left"),
-    )
-    credited = F.when(F.col("categories") < 0, F.array(F.lit(0))).when(F.size(left) <= F.size(right), left).otherwise(right)
-    slots = splits.withColumn("slots", credited).select(
-        "tree", "block", (F.col("gain") / F.size("slots")).alias("gain"), F.explode("slots").alias("slot")
-    ).groupBy("tree", "block", "slot").agg(F.sum("gain").alias("gain"))
-    totals = slots.groupBy("tree").agg(F.sum("gain").alias("total")).where(F.col("total") > 0)
-    shares = slots.join(totals, "tree").groupBy("block", "slot").agg(F.sum(F.col("gain") / F.col("total")).alias("share"))
-    names = spark.createDataFrame(
-        [(b, s, name) for b, block in enumerate(blocks) for s, name in enumerate(block)], "block int, slot int, feature string"
-    )
-    found = names.join(shares, ["block", "slot"], "left").select("feature", F.coalesce("share", F.lit(0.0)).alias("share"))
-    everything = found.agg(F.sum("share").alias("all"))
-    return found.crossJoin(everything).select("feature", F.coalesce(F.try_divide("share", "all"), F.lit(0.0)).alias("importance"))
+    ranges, trees = forest.parts()
+    shares = [np.zeros(len(block)) for block in blocks]
+    for tree in trees:
+        total = tree.gain.sum()
+        for node in np.flatnonzero(tree.gain):
+            feature = tree.feature[node]
+            share = shares[feature]
+            right = tree.right[node, : len(share)] if ranges.nominal[feature] else np.zeros(1, bool)
+            credited = right if 0 < right.sum() < len(right) - right.sum() else ~right
+            share[credited] += tree.gain[node] / total / credited.sum()
+    everything = sum(share.sum() for share in shares) or 1.0
+    rows = [(name, float(v / everything)) for block, share in zip(blocks, shares) for name, v in zip(block, share)]
+    spark.createDataFrame(rows, "feature string, importance double").write.parquet(location)
+    return spark.read.parquet(location)

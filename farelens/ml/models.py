@@ -1,17 +1,13 @@
 """The fare model presets, all regressing log fare under squared error.
 
-``gradient_boosting`` starts from the mean and shrinks every tree. The other tree presets
-use MLlib ensembles. MLlib's boosting fits each later tree to twice the residual (the
-gradient of squared error) and gives the first tree weight 1, so its ``stepSize`` is half
-the conventional learning rate.
+Boosting starts from the mean and shrinks every tree, the first one too.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-
 from farelens.ml.boosting import MeanStartBoosting
 from farelens.ml.encoders import COMPACT_SUFFIX
+from farelens.ml.forest import BaggedTrees
 from farelens.ml.linear import LeastSquares
 
 LABEL = "price_log"
@@ -69,18 +65,16 @@ def make_regressor(name: str, rounds: int = 100, tree_memory_mb: int = 256, tree
         return LeastSquares(regParam=1.0, **common)
     if name == "random_forest":
         # Bootstrap samples, all features at each split, deep trees.
-        return RandomForestRegressor(numTrees=rounds, featureSubsetStrategy="all", maxDepth=12, seed=SEED,
-                                     subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=tree_memory_mb, cacheNodeIds=True, **common)
+        return BaggedTrees(numTrees=rounds, maxDepth=12, seed=SEED, maxMemoryInMB=tree_memory_mb, **common)
     if name == "gradient_boosting":
-        # Depth-3 trees, rate 0.1, the first one shrunk too.
-        return MeanStartBoosting(maxIter=rounds, maxDepth=3, stepSize=0.1, seed=SEED, maxMemoryInMB=tree_memory_mb, **common)
+        # Depth-3 trees, rate 0.1.
+        return MeanStartBoosting(maxIter=rounds, maxDepth=3, stepSize=0.1, seed=SEED, **common)
     if name == "boosting_deep":
         # Depth-6 trees, rate 0.3, finer split candidates.
-        return GBTRegressor(maxIter=rounds, maxDepth=6, stepSize=0.15, maxBins=256, seed=SEED, lossType="squared", **common)
+        return MeanStartBoosting(maxIter=rounds, maxDepth=6, stepSize=0.3, maxBins=256, seed=SEED, **common)
     if name == "boosting_light":
         # Small trees (depth 5, at most 32 leaves) with at least 20 rows per leaf, rate 0.1.
-        return GBTRegressor(maxIter=rounds, maxDepth=5, minInstancesPerNode=20, stepSize=0.05, maxBins=255,
-                            seed=SEED, lossType="squared", **common)
+        return MeanStartBoosting(maxIter=rounds, maxDepth=5, minInstancesPerNode=20, stepSize=0.1, maxBins=255, seed=SEED, **common)
     raise ValueError(f"unknown model {name!r}; choose one of {MODEL_ORDER}")
 
 

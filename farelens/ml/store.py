@@ -25,7 +25,7 @@ from farelens.workspace import input_fingerprint
 __all__ = ["ArtifactStore", "STORE_VERSION", "input_fingerprint"]
 
 # Bump when the meaning of stored artifacts changes.
-STORE_VERSION = "4"
+STORE_VERSION = "5"
 
 
 class ArtifactStore:
