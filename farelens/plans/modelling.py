@@ -27,6 +27,7 @@ from farelens.ml.models import (
     APP_MODELS,
     FEATURES,
     LABEL,
+    LINEAR_MODELS,
     MODEL_ORDER,
     PREDICTION,
     TREE_FEATURES,
@@ -139,8 +140,9 @@ class FareModels:
 
     # ------------------------------------------------------------------ models
     def fit_regressor(self, name: str):
-        facts = self.row_counts()
-        rows = fixed_layout(train_rows(self.prepared()), facts["train_rows"])
+        rows = train_rows(self.prepared())
+        if name not in LINEAR_MODELS:  # sums of squares are the same in any layout
+            rows = fixed_layout(rows, self.row_counts()["train_rows"])
         return make_regressor(name, self.rounds, tree_memory_budget(self.spark), TREE_FEATURES).fit(rows)
 
     def model(self, name: str) -> PipelineModel:

@@ -109,3 +109,14 @@ def test_assembler_keeps_rows_with_missing_numbers(spark):
     df = spark.createDataFrame([(1.0,), (None,)], "x double")
     out = VectorAssembler(inputCols=["x"], outputCol="v", handleInvalid="keep").transform(df).collect()
     assert len(out) == 2
+
+
+def test_least_squares_takes_the_stored_rows_as_they_lie(spark, sf0001, monkeypatch):
+    from farelens.plans import modelling
+
+    def sorted_rows(*_):
+        raise AssertionError("sums of squares need no sorted rows")
+
+    monkeypatch.setattr(modelling, "fixed_layout", sorted_rows)
+    models = modelling.FareModels(spark, sf0001)
+    assert all(models.fit_regressor(name) for name in ("linear_regression", "ridge_regression"))
