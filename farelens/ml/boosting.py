@@ -18,7 +18,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.ml.trees import Ranges, Tree, TreeSum, best_splits, coded_rows, range_sums
+from farelens.ml.trees import Ranges, Tree, TreeSum, best_splits, coded_rows, summed_chunks
 
 # Functions here run inside Python workers; ship them by value so executors need
 # no installed copy of this package.
@@ -68,7 +68,7 @@ class MeanStartBoosting(
         if start is None:
             raise ValueError("no rows to fit")
         ranges, step = Ranges.of(rows, features, count, self.getOrDefault(self.maxBins)), self.getStepSize()
-        coded = coded_rows(rows, features, F.col("label") - start, ranges).persist(StorageLevel.MEMORY_AND_DISK)
+        coded = coded_rows(rows, features, F.col("label") - start, ranges).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         trees: list[Tree] = []
         left, before = coded, None
         try:
@@ -76,7 +76,7 @@ class MeanStartBoosting(
                 if k:
                     before = left
                     source, latest = (coded, trees) if k % LINEAGE_ROUNDS == 0 else (left, trees[-1:])
-                    left = without(source, latest, step).persist(StorageLevel.MEMORY_AND_DISK)
+                    left = without(source, latest, step).persist(StorageLevel.MEMORY_AND_DISK_DESER)
                 tree = Tree.root(ranges.sizes)
                 for _ in range(self.getOrDefault(self.maxDepth)):
                     tree = tree.grown(best_splits(level_sums(left, tree, ranges.sizes), ranges, self.getOrDefault(self.minInstancesPerNode)))
@@ -104,8 +104,12 @@ def without(coded: RDD, trees: list[Tree], step: float) -> RDD:
 
 
 def level_sums(coded: RDD, tree: Tree, sizes: list[int]):
-    """``range_sums`` of all rows."""
-    return coded.map(lambda chunk: range_sums(tree, sizes, *chunk)).reduce(operator.add)
+    """``summed_chunks`` of all rows."""
+    def sums(chunks):
+        found = summed_chunks(tree, sizes, chunks)
+        return [] if found is None else [found]
+
+    return coded.mapPartitions(sums).reduce(operator.add)
 
 
 class BoostedTrees(TreeSum):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import sys
 import zlib
+from itertools import islice
 
 import numpy as np
 from pyspark import StorageLevel, cloudpickle, keyword_only
@@ -15,12 +16,14 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.ml.trees import Ranges, Tree, TreeSum, best_splits, coded_rows, range_sums
+from farelens.ml.trees import Ranges, Tree, TreeSum, best_splits, coded_rows, summed_chunks
 
 # Functions here run inside Python workers; ship them by value so executors need
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Chunks of rows that are summed together: deep trees have large tables of sums, which are then added up less often.
+CHUNKS_AT_ONCE = 8
 #: How often a row is drawn, by a random number of 16 bits: Poisson with mean 1.
 DRAWS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(9)]) * 65536, np.arange(65536), side="right").astype(float)
 
@@ -54,7 +57,7 @@ class BaggedTrees(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasS
         depth, trees = self.getOrDefault(self.maxDepth), self.getOrDefault(self.numTrees)
         table_mb = 2 ** (depth - 1) * sum(ranges.sizes) * 16 / 2**20
         at_once = max(1, min(trees, int(self.getOrDefault(self.maxMemoryInMB) / table_mb)))
-        coded = coded_rows(rows, features, F.col("label") - start, ranges).persist(StorageLevel.MEMORY_AND_DISK)
+        coded = coded_rows(rows, features, F.col("label") - start, ranges).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             grown = [t for k in range(0, trees, at_once)
                      for t in grow_together(coded, ranges, range(k, min(k + at_once, trees)), depth, self.getSeed())]
@@ -64,6 +67,16 @@ class BaggedTrees(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasS
                       ranges=ranges.to_text(), trees=[t.to_text() for t in grown])
 
 
+def bootstrap(chunks, seed: int, tree: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that ``tree`` draws from ``chunks``, and how often it draws each."""
+    parts = []
+    for codes, labels, chunk in chunks:
+        times = DRAWS.take(np.random.default_rng([seed, tree, chunk]).integers(0, 65536, len(labels), np.uint16))
+        drawn = np.flatnonzero(times > 0)
+        parts.append((codes.take(drawn, 1), labels.take(drawn), times.take(drawn)))
+    return tuple(np.concatenate(part, axis=-1) for part in zip(*parts))
+
+
 def grow_together(coded, ranges: Ranges, numbers: range, depth: int, seed: int) -> list[Tree]:
     """The trees ``numbers``, one level of all of them in each pass. Splits are chosen where the
     sums of a tree come together, so only splits reach the driver."""
@@ -72,12 +85,9 @@ def grow_together(coded, ranges: Ranges, numbers: range, depth: int, seed: int)
     for _ in range(depth):
         def sums(chunks, trees=trees):
             totals = {}
-            for codes, labels in chunks:
-                chunk = zlib.crc32(codes)
+            while several := [(codes, labels, zlib.crc32(codes.astype(np.uint16))) for codes, labels in islice(chunks, CHUNKS_AT_ONCE)]:
                 for k, tree in trees.items():
-                    times = DRAWS.take(np.random.default_rng([seed, k, chunk]).integers(0, 65536, len(labels), np.uint16))
-                    drawn = np.flatnonzero(times)
-                    found = range_sums(tree, ranges.sizes, codes.take(drawn, 1), labels.take(drawn), times.take(drawn))
+                    found = summed_chunks(tree, ranges.sizes, [bootstrap(several, seed, k)])
                     if k in totals:
                         totals[k] += found
                     else:

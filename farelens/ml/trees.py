@@ -14,6 +14,7 @@ import json
 import math
 import sys
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CUT_ROWS = 100_000
 #: Rows of one array of range numbers.
 CHUNK_ROWS = 1 << 17
+#: Rows whose leaves are looked up at a time, so that what is known of them stays in the processor's cache.
+BLOCK_ROWS = 1 << 15
 #: Cells that one table of sums may have for several features together.
 SUMMED_CELLS = 1 << 15
+#: Levels of a tree that are walked at once: their leaves are the bits of one number.
+LEVELS_AT_ONCE = 6
 
 
 def cut_points(values: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
@@ -83,9 +88,14 @@ class Ranges:
     def nominal(self) -> list[bool]:
         return [p is None for p in self.points]
 
+    @property
+    def dtype(self) -> type:
+        """The smallest type that holds every range number, as rows are read again in every pass."""
+        return np.uint8 if max(self.sizes) <= 256 else np.uint16
+
     def codes(self, x: np.ndarray) -> np.ndarray:
         """Range numbers of the rows ``x``, one line per feature; NaN counts as the last range."""
-        out = np.empty((len(self.sizes), len(x)), np.uint16)
+        out = np.empty((len(self.sizes), len(x)), self.dtype)
         for i, (points, size) in enumerate(zip(self.points, self.sizes)):
             column = x[:, i]
             out[i] = np.clip(np.nan_to_num(column, nan=size - 1), 0, size - 1) if points is None else np.searchsorted(points, column)
@@ -125,9 +135,9 @@ def coded_rows(rows: DataFrame, features: str, label, ranges: Ranges) -> RDD:
     def pack(codes, labels):
         return pa.RecordBatch.from_pydict({"codes": [np.concatenate(codes, axis=1).tobytes()], "labels": [np.concatenate(labels).tobytes()]})
 
-    width = len(ranges.sizes)
+    width, dtype = len(ranges.sizes), ranges.dtype
     packed = rows.select(vector_to_array(features).alias("x"), label.cast("double").alias("y")).mapInArrow(encode, "codes binary, labels binary")
-    chunks = packed.rdd.map(lambda r: (np.frombuffer(r[0], np.uint16).reshape(width, -1), np.frombuffer(r[1])))
+    chunks = packed.rdd.map(lambda r: (np.frombuffer(r[0], dtype).reshape(width, -1), np.frombuffer(r[1])))
     return chunks.coalesce(chunks.context.defaultParallelism)
 
 
@@ -148,20 +158,47 @@ class Tree:
         return Tree(np.concatenate([self.feature, level.feature]), np.concatenate([self.right, level.right]),
                     np.concatenate([self.gain, level.gain]), level.value)
 
+    def leaves_left(self, top: int, levels: int) -> dict[int, np.ndarray]:
+        """Which leaves of the ``levels`` below level ``top`` each range of a feature leaves open, as bits.
+
+        One line per node of level ``top``. A node closes the leaves on the side that a range does not go to.
+        """
+        starts, width, leaves = np.arange(2**top), self.right.shape[1], 2**levels
+        features = range(int(self.feature.max()) + 1)
+        left = np.full((len(features), len(starts), width), 2**leaves - 1, np.uint64)
+        used = set()
+        for level in range(levels):
+            half = leaves >> (level + 1)
+            for k in range(2**level):
+                nodes = 2 ** (top + level) - 1 + starts * 2**level + k
+                side = ((1 << half) - 1) << (2 * half * k)
+                closed = np.where(self.right[nodes], np.uint64(side), np.uint64(side << half))
+                left[self.feature[nodes], starts] &= ~closed
+                used.update(self.feature[nodes].tolist())
+        return {f: left[f] for f in sorted(used)}
+
+    @cached_property
+    def strides(self) -> list[tuple[int, int, dict[int, np.ndarray]]]:
+        """First level, number of levels and ``leaves_left`` of every stretch of levels that is walked at once."""
+        depth = len(self.feature).bit_length()
+        steps = [(top, min(LEVELS_AT_ONCE, depth - top)) for top in range(0, depth, LEVELS_AT_ONCE)]
+        return [(top, levels, self.leaves_left(top, levels)) for top, levels in steps]
+
     def reached(self, codes: np.ndarray) -> np.ndarray:
-        """Number of the node below the last level that every row comes to."""
+        """Number of the node below the last level that every row comes to: the leaf that all features leave open."""
         count, width = codes.shape[1], self.right.shape[1]
-        flat, right, line = codes.ravel(), self.right.ravel().view(np.uint8), self.feature * count
-        rows, at, first = np.arange(count), np.zeros(count, np.intp), 0
-        while first < len(self.feature):
-            node = at + first
-            code = flat.take(line.take(node) + rows)
-            node *= width
-            node += code
-            at *= 2
-            at += right.take(node)
-            first = 2 * first + 1
-        return at
+        out = np.zeros(count, np.intp)
+        for top, levels, tables in self.strides:
+            for start in range(0, count, BLOCK_ROWS):
+                at, left = out[start : start + BLOCK_ROWS], None
+                line = at * width if top else 0
+                for feature, table in tables.items():
+                    code = codes[feature, start : start + BLOCK_ROWS]
+                    found = table.take(line + code if top else code, mode="clip")
+                    left = found if left is None else np.bitwise_and(left, found, out=left)
+                at <<= levels
+                at += (left.astype(float).view(np.int64) >> 52) - 1023  # the exponent tells which bit is set
+        return out
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
         return self.value.take(self.reached(codes))
@@ -180,40 +217,59 @@ class Tree:
 
 
 def side_by_side(sizes: list[int], most: int) -> list[list[int]]:
-    """Features in runs whose ranges have at most ``most`` combinations, single features apart."""
-    runs, cells = [[0]], sizes[0]
-    for feature, size in enumerate(sizes[1:], 1):
-        cells *= size
-        if cells <= most:
-            runs[-1].append(feature)
+    """Features in groups whose ranges have at most ``most`` combinations, single features apart."""
+    groups: list[list[int]] = []
+    for feature in sorted(range(len(sizes)), key=lambda f: -sizes[f]):
+        fits = (g for g in groups if math.prod(sizes[f] for f in g) * sizes[feature] <= most)
+        group = next(fits, None)
+        if group is None:
+            groups.append([feature])
         else:
-            runs.append([feature])
-            cells = size
-    return runs
+            group.append(feature)
+    return groups
 
 
-def range_sums(tree: Tree, sizes: list[int], codes: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-    """Rows and labels summed by feature, node of the tree's next level and range.
+def summed_chunks(tree: Tree, sizes: list[int], chunks) -> np.ndarray | None:
+    """Rows and labels of all ``chunks`` summed by feature, node of the tree's next level and range.
 
-    Features with few ranges are summed by their combinations first, which reads the rows less often.
+    A chunk holds range numbers, labels and, if rows count differently, weights. Features are summed by
+    the combinations of their ranges first, which reads the rows less often.
     """
-    at, nodes = tree.reached(codes), len(tree.value)
-    weighted = labels if weights is None else labels * weights
-    out = []
-    for run in side_by_side(sizes, min(SUMMED_CELLS // nodes, 1 << 16)):
-        shape = [sizes[f] for f in run]
-        code = codes[run[0]]
-        for f in run[1:]:
-            code = code * np.uint16(sizes[f]) + codes[f]
-        cells = math.prod(shape)
-        cell = at * cells
-        cell += code
-        sums = np.stack([np.bincount(cell, w, nodes * cells) for w in (weights, weighted)]).reshape(2, nodes, *shape)
-        for k in range(len(run)):
-            out.append(sums.sum(tuple(i + 2 for i in range(len(run)) if i != k)).reshape(2, -1))
+    nodes = len(tree.value)
+    groups = side_by_side(sizes, min(SUMMED_CELLS // nodes, 1 << 16))
+    cells = [math.prod(sizes[f] for f in g) for g in groups]
+    totals: list[np.ndarray] = []
+    for codes, labels, *weights in chunks:
+        at = tree.reached(codes)
+        weighted = labels * weights[0] if weights else labels
+        cell, found = np.empty_like(at), []
+        for group, size in zip(groups, cells):
+            code = codes[group[0]]
+            for f in group[1:]:
+                code = code * np.uint16(sizes[f]) + codes[f]
+            np.multiply(at, size, out=cell)
+            cell += code
+            found += [np.bincount(cell, *weights, minlength=nodes * size), np.bincount(cell, weighted, nodes * size)]
+        if totals:
+            for total, more in zip(totals, found):
+                total += more
+        else:
+            totals = found
+    if not totals:
+        return None
+    out: list = [None] * len(sizes)
+    for k, group in enumerate(groups):
+        sums = np.stack(totals[2 * k : 2 * k + 2]).astype(float, copy=False).reshape(2, nodes, *(sizes[f] for f in group))
+        for i, f in enumerate(group):
+            out[f] = sums.sum(tuple(j + 2 for j in range(len(group)) if j != i)).reshape(2, -1)
     return np.concatenate(out, axis=1)
 
 
+def range_sums(tree: Tree, sizes: list[int], codes: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """``summed_chunks`` of one chunk."""
+    return summed_chunks(tree, sizes, [(codes, labels) if weights is None else (codes, labels, weights)])
+
+
 def best_splits(sums: np.ndarray, ranges: Ranges, min_rows: int = 1) -> Tree:
     """The level of a tree that lowers the squared error most, from its ``range_sums``.
 

@@ -120,3 +120,13 @@ def test_least_squares_takes_the_stored_rows_as_they_lie(spark, sf0001, monkeypa
     monkeypatch.setattr(modelling, "fixed_layout", sorted_rows)
     models = modelling.FareModels(spark, sf0001)
     assert all(models.fit_regressor(name) for name in ("linear_regression", "ridge_regression"))
+
+
+def test_boosting_takes_the_stored_rows_as_they_lie(spark, sf0001, monkeypatch):
+    from farelens.plans import modelling
+
+    def sorted_rows(*_):
+        raise AssertionError("sums per range need no sorted rows")
+
+    monkeypatch.setattr(modelling, "fixed_layout", sorted_rows)
+    assert modelling.FareModels(spark, sf0001, rounds=2).fit_regressor("boosting_light")

@@ -48,6 +48,21 @@ def test_sums_and_splits_of_two_levels(rows):
     assert (again.predict(codes) == tree.predict(codes)).all()
 
 
+def test_rows_reach_the_node_that_every_split_sends_them_to():
+    draw = np.random.default_rng(6)
+    for depth, kind in ((0, np.uint8), (3, np.uint8), (6, np.uint16), (9, np.uint8)):
+        nodes = 2**depth - 1
+        tree = Tree(draw.integers(0, 5, nodes), draw.random((nodes, 200)) < 0.5, np.ones(nodes), np.arange(2.0**depth))
+        codes = np.array([draw.integers(0, s, 300) for s in SIZES], kind)
+        at = [0] * 300
+        for level in range(depth):
+            for i in range(300):
+                node = 2**level - 1 + at[i]
+                at[i] = 2 * at[i] + int(tree.right[node, codes[tree.feature[node], i]])
+        assert tree.reached(codes).tolist() == at == tree.predict(codes).tolist()
+    assert tree.strides is tree.strides  # looked up again for every batch of rows, so it is made once
+
+
 def test_few_jobs_grow_a_forest(spark):
     data = spark.range(500).select(array_to_vector(F.array(F.col("id") % 50, F.col("id") % 7)).alias("features"), (F.col("id") % 7).alias("label"))
     context = spark.sparkContext
