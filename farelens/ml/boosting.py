@@ -10,7 +10,7 @@ from __future__ import annotations
 import operator
 import sys
 
-from pyspark import RDD, StorageLevel, cloudpickle, keyword_only
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle, keyword_only
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasStepSize
@@ -18,7 +18,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.ml.trees import Ranges, Tree, TreeSum, best_splits, coded_rows, summed_chunks
+from farelens.ml.trees import Ranges, Tree, TreeSum, best_splits, coded_rows, for_many_jobs, keep_libraries, summed_chunks
 
 # Functions here run inside Python workers; ship them by value so executors need
 # no installed copy of this package.
@@ -69,6 +69,7 @@ class MeanStartBoosting(
             raise ValueError("no rows to fit")
         ranges, step = Ranges.of(rows, features, count, self.getOrDefault(self.maxBins)), self.getStepSize()
         coded = coded_rows(rows, features, F.col("label") - start, ranges).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        code = for_many_jobs(coded.context, partition_sums, taken_off)
         trees: list[Tree] = []
         left, before = coded, None
         try:
@@ -76,10 +77,10 @@ class MeanStartBoosting(
                 if k:
                     before = left
                     source, latest = (coded, trees) if k % LINEAGE_ROUNDS == 0 else (left, trees[-1:])
-                    left = without(source, latest, step).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+                    left = without(source, latest, step, code).persist(StorageLevel.MEMORY_AND_DISK_DESER)
                 tree = Tree.root(ranges.sizes)
                 for _ in range(self.getOrDefault(self.maxDepth)):
-                    tree = tree.grown(best_splits(level_sums(left, tree, ranges.sizes), ranges, self.getOrDefault(self.minInstancesPerNode)))
+                    tree = tree.grown(best_splits(level_sums(left, tree, ranges.sizes, code), ranges, self.getOrDefault(self.minInstancesPerNode)))
                     if before not in (None, coded):  # the pass has read, and so cached, what is left now
                         before.unpersist()
                     before = None
@@ -88,28 +89,34 @@ class MeanStartBoosting(
             for held in (before, left, coded):
                 if held is not None:
                     held.unpersist()
+            code.unpersist()
         return BoostedTrees(featuresCol=features, predictionCol=self.getPredictionCol(), start=start, weight=step,
                             ranges=ranges.to_text(), trees=[t.to_text() for t in trees])
 
 
-def without(coded: RDD, trees: list[Tree], step: float) -> RDD:
-    """What ``trees`` leave of the labels."""
-    trees = list(trees)
+def taken_off(chunk, trees: list[tuple], step: float):
+    """The rows ``chunk`` with what ``trees`` leave of their labels."""
+    codes, left = chunk
+    return codes, left - step * sum(Tree(*tree).predict(codes) for tree in trees)
 
-    def take_off(chunk):
-        codes, left = chunk
-        return codes, left - step * sum(tree.predict(codes) for tree in trees)
 
-    return coded.map(take_off)
+def partition_sums(chunks, tree: tuple, sizes: list[int]) -> list:
+    """``summed_chunks`` of one partition, none if it has no rows."""
+    keep_libraries()
+    found = summed_chunks(Tree(*tree), sizes, chunks)
+    return [] if found is None else [found]
 
 
-def level_sums(coded: RDD, tree: Tree, sizes: list[int]):
-    """``summed_chunks`` of all rows."""
-    def sums(chunks):
-        found = summed_chunks(tree, sizes, chunks)
-        return [] if found is None else [found]
+def without(coded: RDD, trees: list[Tree], step: float, code: Broadcast) -> RDD:
+    """What ``trees`` leave of the labels."""
+    sent = [tree.arrays for tree in trees]
+    return coded.map(lambda chunk: code.value[1](chunk, sent, step))
 
-    return coded.mapPartitions(sums).reduce(operator.add)
+
+def level_sums(coded: RDD, tree: Tree, sizes: list[int], code: Broadcast):
+    """``summed_chunks`` of all rows."""
+    sent = tree.arrays
+    return coded.mapPartitions(lambda chunks: code.value[0](chunks, sent, sizes)).reduce(operator.add)
 
 
 class BoostedTrees(TreeSum):

@@ -9,6 +9,7 @@ from them. A tree of depth ``d`` takes ``d`` passes, however many rows there are
 from __future__ import annotations
 
 import base64
+import gc
 import io
 import json
 import math
@@ -18,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, Broadcast, SparkContext, cloudpickle
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector, Vectors
@@ -44,6 +45,31 @@ SUMMED_CELLS = 1 << 15
 LEVELS_AT_ONCE = 6
 
 
+class WithCode:
+    """Functions that are pickled with their code, although a broadcast pickles functions by name."""
+
+    def __init__(self, functions: tuple):
+        self.functions = functions
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self.functions),)
+
+
+def for_many_jobs(context: SparkContext, *functions) -> Broadcast:
+    """``functions`` for the tasks of many short jobs.
+
+    They are pickled once and loaded once by each Python worker. Functions that a task names
+    itself are pickled again for every job, which takes as long as a pass over a million rows.
+    """
+    return context.broadcast(WithCode(functions))
+
+
+def keep_libraries() -> None:
+    """Leave what is loaded by now out of the search for garbage, which a Python worker makes after every task."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def cut_points(values: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
     """At most ``most`` points between neighbouring ``values``, with about equally many rows between them."""
     between = (values[:-1] + values[1:]) / 2
@@ -150,6 +176,11 @@ class Tree:
     gain: np.ndarray
     value: np.ndarray  # of the nodes below the last level
 
+    @property
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        """What makes up the tree, to be sent without the code of this class."""
+        return self.feature, self.right, self.gain, self.value
+
     @classmethod
     def root(cls, sizes: list[int]) -> "Tree":
         return cls(np.zeros(0, np.intp), np.zeros((0, max(sizes)), bool), np.zeros(0), np.zeros(1))

@@ -1,11 +1,13 @@
 """Boosted trees against single trees fitted by hand on the same residuals."""
 
 import random
+from statistics import median
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from farelens.ml.boosting import FEATURE_ARRAY, BoostedTrees, MeanStartBoosting, tree_sum, without_trees
@@ -55,3 +57,15 @@ def test_taking_the_latest_trees_off_equals_the_fold(rows):
     data = rows.withColumn(FEATURE_ARRAY, vector_to_array("features"))
     left = data.select(without_trees(F.col("label"), 0.1, trees).alias("a"), (F.col("label") - tree_sum(0.0, 0.1, trees)).alias("b"))
     assert left.where(F.abs(F.col("a") - F.col("b")) > 1e-12).count() == 0
+
+
+def test_jobs_do_not_carry_the_code_of_every_pass(rows, monkeypatch):
+    sent, dumps = [], CloudPickleSerializer.dumps
+
+    def noted(self, command):
+        sent.append(dumps(self, command))
+        return sent[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", noted)
+    MeanStartBoosting(maxIter=5).fit(rows)
+    assert len(sent) >= 15 and median(map(len, sent)) < 6000
