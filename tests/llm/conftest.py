@@ -7,7 +7,9 @@ from farelens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", **{"spark.sql.shuffle.partitions": "8", "farelens.workspace.dir": str(tmp_path_factory.mktemp("llm"))})
+    # All tests of a run share the session that comes first, so its memory is that of `tests/conftest.py`.
+    session = build_session("local[*]", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
+                                           "farelens.workspace.dir": str(tmp_path_factory.mktemp("llm"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
